@@ -1,0 +1,149 @@
+"""Per-window state of the streaming job: seen event ids and a running summary.
+
+The state of one (sensor, window) lives from its first counted reading until
+the arrival-time watermark passes the window end plus the allowed lateness;
+then it times out and is dropped.  Within a micro-batch the group's rows are
+taken in arrival order (record timestamp, partition, offset): a new event id
+is kept and added to the summary, a repeated one is reported as a duplicate.
+
+The summary is the same mergeable summary the batch job builds (count, exact
+decimal and double sums, a flag for measures that cannot be summed exactly,
+and the maximum), so the final statistics are computed by the same column
+expressions in both modes.
+"""
+
+from __future__ import annotations
+
+import math
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+import pandas as pd
+
+_SCALE = Decimal("1e-12")
+_DECIMAL_LIMIT = Decimal("1e26")
+
+OUTPUT_SCHEMA = (
+    "kind string, sensor_id string, window_start timestamp, event_id string, partition int, offset bigint, "
+    "record_timestamp timestamp, event_time timestamp, temperature_c double, humidity_pct double, "
+    "kept_partition int, kept_offset bigint, count bigint, t_dec decimal(38,12), t_sum double, t_inexact boolean, "
+    "t_max double, h_dec decimal(38,12), h_sum double, h_inexact boolean"
+)
+
+STATE_SCHEMA = (
+    "count bigint, t_dec string, t_sum double, t_inexact boolean, t_max double, h_dec string, h_sum double, "
+    "h_inexact boolean, ids array<string>, kept_partitions array<int>, kept_offsets array<bigint>, expire_ms bigint"
+)
+
+_ORDER = ["record_timestamp", "partition", "offset"]
+
+
+def _as_decimal(x: float):
+    """The value a decimal(38,12) cast gives, or None when the measure cannot be held exactly."""
+    if math.isnan(x) or math.isinf(x):
+        return None
+    try:
+        d = Decimal(repr(x)).quantize(_SCALE, rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return d if abs(d) < _DECIMAL_LIMIT else None
+
+
+def _max(a, b):
+    if a is None:
+        return b
+    if math.isnan(a) or math.isnan(b):
+        return float("nan")
+    return max(a, b)
+
+
+class _Summary:
+    def __init__(self, state=None):
+        if state is None:
+            self.count, self.t_dec, self.t_sum, self.t_inexact, self.t_max = 0, Decimal(0), 0.0, False, None
+            self.h_dec, self.h_sum, self.h_inexact = Decimal(0), 0.0, False
+        else:
+            self.count = state[0]
+            self.t_dec = Decimal(state[1]) if state[1] is not None else None
+            self.t_sum, self.t_inexact, self.t_max = state[2], state[3], state[4]
+            self.h_dec = Decimal(state[5]) if state[5] is not None else None
+            self.h_sum, self.h_inexact = state[6], state[7]
+
+    def add(self, t: float, h: float) -> None:
+        self.count += 1
+        td, hd = _as_decimal(t), _as_decimal(h)
+        self.t_inexact |= td is None
+        self.h_inexact |= hd is None
+        self.t_dec = None if self.t_dec is None or td is None else self.t_dec + td
+        self.h_dec = None if self.h_dec is None or hd is None else self.h_dec + hd
+        if self.t_dec is not None and abs(self.t_dec) >= _DECIMAL_LIMIT:
+            self.t_dec = None
+        if self.h_dec is not None and abs(self.h_dec) >= _DECIMAL_LIMIT:
+            self.h_dec = None
+        self.t_sum += t
+        self.h_sum += h
+        self.t_max = _max(self.t_max, t)
+
+    def state(self):
+        return (
+            self.count, None if self.t_dec is None else str(self.t_dec), self.t_sum, self.t_inexact, self.t_max,
+            None if self.h_dec is None else str(self.h_dec), self.h_sum, self.h_inexact,
+        )
+
+    def row(self):
+        return {
+            "count": self.count, "t_dec": self.t_dec, "t_sum": self.t_sum, "t_inexact": self.t_inexact,
+            "t_max": self.t_max, "h_dec": self.h_dec, "h_sum": self.h_sum, "h_inexact": self.h_inexact,
+        }
+
+
+_COLUMNS = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
+
+
+def make_window_step(window_seconds: int, lateness_seconds: int):
+    """The function applied per (sensor_id, window_start) group and micro-batch."""
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        sensor_id, window_start = key
+        window_start = pd.Timestamp(window_start)
+        if state.exists:
+            saved = state.get
+            summary = _Summary(saved[:8])
+            ids = list(saved[8])
+            kept_p = list(saved[9])
+            kept_o = list(saved[10])
+            expire_ms = saved[11]
+        else:
+            summary = _Summary()
+            ids, kept_p, kept_o = [], [], []
+            start_ms = int(window_start.value // 1_000_000) if window_start.tzinfo is None else int(
+                window_start.tz_convert("UTC").value // 1_000_000
+            )
+            expire_ms = start_ms + (window_seconds + lateness_seconds) * 1000
+        index = {eid: i for i, eid in enumerate(ids)}
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(_ORDER, kind="stable")
+        out = []
+        for r in rows.itertuples(index=False):
+            base = {
+                "sensor_id": sensor_id, "window_start": window_start, "event_id": r.event_id,
+                "partition": r.partition, "offset": r.offset, "record_timestamp": r.record_timestamp,
+                "event_time": r.event_time, "temperature_c": r.temperature_c, "humidity_pct": r.humidity_pct,
+            }
+            i = index.get(r.event_id)
+            if i is None:
+                index[r.event_id] = len(ids)
+                ids.append(r.event_id)
+                kept_p.append(int(r.partition))
+                kept_o.append(int(r.offset))
+                summary.add(float(r.temperature_c), float(r.humidity_pct))
+                out.append({**base, "kind": "kept", "kept_partition": int(r.partition), "kept_offset": int(r.offset)})
+            elif (kept_p[i], kept_o[i]) != (int(r.partition), int(r.offset)):
+                out.append({**base, "kind": "duplicate", "kept_partition": kept_p[i], "kept_offset": kept_o[i]})
+        out.append({"kind": "update", "sensor_id": sensor_id, "window_start": window_start, **summary.row()})
+        state.update((*summary.state(), ids, kept_p, kept_o, expire_ms))
+        state.setTimeoutTimestamp(expire_ms)
+        yield pd.DataFrame(out, columns=_COLUMNS)
+
+    return step
