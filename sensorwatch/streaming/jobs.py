@@ -17,6 +17,7 @@ from ..settings import RECORD_COLUMNS, configure_session, new_run_dir, table_pat
 from ..sources.topic import arrival_chunks, stream_records
 from .stream_job import (
     READING_SCHEMA,
+    UPDATE_SCHEMA,
     StreamPaths,
     latest_results,
     read_sink,
@@ -72,7 +73,7 @@ def sensor_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_stats_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every result update the streaming job published, with its micro-batch id."""
     paths = run_sensor_stream(spark, tables_dir, "sensor_stats_update_log")
-    return read_sink(spark, paths, "updates")
+    return read_sink(spark, paths, "updates", UPDATE_SCHEMA)
 
 
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
