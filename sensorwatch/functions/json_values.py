@@ -63,25 +63,30 @@ def unwrap_parsed(wrapped: Column) -> Column:
     return F.when(complete, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+_KIND_BY_FIRST_CHAR = {'"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
+
+
 def json_type(v: Column) -> Column:
     """Type of a variant value: absent, null, object, array, string, boolean or number.
 
-    ``absent`` stands for SQL NULL, which is what a lookup of a missing member returns.
+    ``absent`` stands for SQL NULL, which is what a lookup of a missing member
+    returns.  The type is read from the first character of the value's JSON
+    text (looked up once in a small map), which is far cheaper than
+    describing the value's schema.
     """
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(
-            schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | schema.startswith("DECIMAL"),
-            F.lit("number"),
-        )
-        .otherwise(F.lit("other"))
-    )
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_BY_FIRST_CHAR.items() for x in pair])
+    first = F.substring(F.to_json(v), 1, 1)
+    return F.when(v.isNull(), F.lit("absent")).otherwise(F.coalesce(kinds[first], F.lit("number")))
+
+
+def text_is_object(text: Column) -> Column:
+    """For text that parsed as one JSON value: whether that value is an object."""
+    return F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1) == "{"
+
+
+def is_integer_literal(v: Column) -> Column:
+    """True when the variant is a JSON number written without fraction or exponent."""
+    return F.to_json(v).rlike("^-?[0-9]+$")
 
 
 def member(v: Column, name: str) -> Column:
@@ -103,7 +108,7 @@ def nonfinite_marker(v: Column) -> Column:
     """``NaN``, ``Infinity`` or ``-Infinity`` when the variant stands for that bare token, else null."""
     first = F.try_variant_get(v, "$[0]", "string")
     is_marker = (
-        F.schema_of_variant(v).startswith("ARRAY")
+        (json_type(v) == "array")
         & F.try_variant_get(v, "$[1]", "variant").isNull()
         & first.isin(_NONFINITE_MARK_PREFIX + "NaN", _NONFINITE_MARK_PREFIX + "Infinity", _NONFINITE_MARK_PREFIX + "-Infinity")
     )

@@ -48,9 +48,12 @@ def text_to_double(text: Column) -> Column:
     )
 
 
-def coerce_double(v: Column) -> Column:
-    """Floating-point value of a JSON measure held as a variant, or null when it is not numeric."""
-    kind = json_type(v)
+def coerce_double(v: Column, kind: Column | None = None) -> Column:
+    """Floating-point value of a JSON measure held as a variant, or null when it is not numeric.
+
+    ``kind`` is the value's ``json_type``, when already computed in an earlier projection.
+    """
+    kind = json_type(v) if kind is None else kind
     return (
         F.when(kind == "number", F.try_variant_get(v, "$", "double"))
         .when(kind == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))

@@ -13,14 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_values import member, nonfinite_marker
+from ..functions.json_values import is_integer_literal, json_type, member, nonfinite_marker
 from ..settings import RESULT_FIELDS
 from .validation import RECORD_ID, distinct_records, parse_values
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
 def encode_results(results: DataFrame) -> DataFrame:
     """(record_key, value) text of each eight-field result row; nulls are written as JSON null."""
     value = F.to_json(F.struct(*[F.col(c) for c in RESULT_FIELDS]), {"ignoreNullFields": "false"})
@@ -46,22 +42,19 @@ def to_topic_records(encoded: DataFrame) -> DataFrame:
 
 def _text_field(v: Column, name: str) -> Column:
     m = member(v, name)
-    return F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(m, "$", "string"))
+    return F.when(json_type(m) == "string", F.try_variant_get(m, "$", "string"))
 
 
 def _whole_field(v: Column, name: str, type_name: str) -> Column:
     m = member(v, name)
-    schema = F.schema_of_variant(m)
-    whole = schema.isin(*_INTEGER_TYPES) | (schema.startswith("DECIMAL") & schema.endswith(",0)"))
-    return F.when(whole, F.try_variant_get(m, "$", type_name))
+    return F.when(is_integer_literal(m), F.try_variant_get(m, "$", type_name))
 
 
 def _double_field(v: Column, name: str) -> Column:
     m = member(v, name)
-    schema = F.schema_of_variant(m)
     token = nonfinite_marker(m)
     return (
-        F.when(schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"), F.try_variant_get(m, "$", "double"))
+        F.when(json_type(m) == "number", F.try_variant_get(m, "$", "double"))
         .when(token == "NaN", F.lit(float("nan")))
         .when(token == "Infinity", F.lit(float("inf")))
         .when(token == "-Infinity", F.lit(float("-inf")))

@@ -32,6 +32,7 @@ from ..functions.json_values import (
     as_text,
     decode_utf8,
     json_type,
+    text_is_object,
     member,
     member_names,
     missing_names,
@@ -58,28 +59,28 @@ def _barrier(outcome: Column) -> Column:
 
 def parse_values(records: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value, a VARIANT) and ``status`` (ok, null_value, invalid_json, not_object)."""
-    step = records.withColumn("_wrapped", wrap_for_parse(decode_utf8(F.col("value"))))
+    step = records.withColumn("_text", decode_utf8(F.col("value")))
+    step = step.withColumn("_wrapped", wrap_for_parse(F.col("_text")))
     step = step.withColumn("_v", unwrap_parsed(F.col("_wrapped"))).drop("_wrapped")
     status = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_v").isNull(), F.lit("invalid_json"))
-        .when(~F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit("not_object"))
+        .when(~text_is_object(F.col("_text")), F.lit("not_object"))
         .otherwise(F.lit("ok"))
     )
-    return step.withColumn("status", _barrier(status))
+    return step.withColumn("status", _barrier(status)).drop("_text")
 
 
 def _version_ok(version: Column, kind: Column) -> Column:
     return F.coalesce(
-        (kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"))
-        & (F.try_variant_get(version, "$", "double") == F.lit(1.0))
-        | ((kind == "BOOLEAN") & F.try_variant_get(version, "$", "boolean")),
+        (kind == "number") & (F.try_variant_get(version, "$", "double") == F.lit(1.0))
+        | ((kind == "boolean") & F.try_variant_get(version, "$", "boolean")),
         F.lit(False),
     )
 
 
 def _string_member(v: Column, kind: Column) -> Column:
-    return F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(kind == "string", F.try_variant_get(v, "$", "string"))
 
 
 _ENVELOPE_MEMBERS = {"event_id": "_m_event_id", "key": "_m_key", "event_time": "_m_event_time",
@@ -112,10 +113,10 @@ def annotate_records(records: DataFrame) -> DataFrame:
             F.array(*[F.when(F.col(alias).isNull(), F.lit(name)) for name, alias in _ENVELOPE_MEMBERS.items()]),
             lambda x: x.isNotNull(),
         ))).alias("missing"),
-        F.schema_of_variant(F.col("_p")).alias("_t_payload"),
+        json_type(F.col("_p")).alias("_t_payload"),
     )
     has_envelope = is_object & (F.size("missing") == 0)
-    payload_is_object = F.col("_t_payload").startswith("OBJECT")
+    payload_is_object = F.col("_t_payload") == "object"
     step = step.select(
         "*", *[F.when(has_envelope & payload_is_object, member(F.col("_p"), name)).alias(alias)
                for name, alias in _PAYLOAD_MEMBERS.items()],
@@ -130,15 +131,16 @@ def annotate_records(records: DataFrame) -> DataFrame:
     )
     step = step.withColumn(
         "payload_sensor_id",
-        F.when(F.schema_of_variant(F.col("_m_any_sensor_id")) == "STRING",
+        F.when(json_type(F.col("_m_any_sensor_id")) == "string",
                F.try_variant_get(F.col("_m_any_sensor_id"), "$", "string")),
     ).drop("_m_any_sensor_id")
     step = step.withColumn("payload_status", F.when(has_envelope, F.when(~payload_is_object, F.lit("payload_not_object"))
                            .when(F.size("missing_payload") > 0, F.lit("missing_payload_fields"))
                            .otherwise(F.lit("ok")))).drop("_t_payload")
     checked = F.col("payload_status") == "ok"
-    typed = ["_m_event_id", "_m_key", "_m_event_time", "_m_emitted_at", "_m_version", "_m_sensor_id", "_m_location"]
-    step = step.select("*", *[F.when(checked, F.schema_of_variant(F.col(c))).alias("_t" + c) for c in typed])
+    typed = ["_m_event_id", "_m_key", "_m_event_time", "_m_emitted_at", "_m_version", "_m_sensor_id", "_m_location",
+             "_m_temperature", "_m_humidity"]
+    step = step.select("*", *[F.when(checked, json_type(F.col(c))).alias("_t" + c) for c in typed])
     step = step.select(
         "*",
         iso_parts(_string_member(F.col("_m_event_time"), F.col("_t_m_event_time"))).alias("_parts_event_time"),
@@ -153,9 +155,9 @@ def annotate_records(records: DataFrame) -> DataFrame:
         _string_member(F.col("_m_sensor_id"), F.col("_t_m_sensor_id")).alias("sensor_id"),
         _string_member(F.col("_m_location"), F.col("_t_m_location")).alias("location"),
         F.when(checked, _version_ok(F.col("_m_version"), F.col("_t_m_version"))).alias("version_ok"),
-        F.when(checked, coerce_double(F.col("_m_temperature"))).alias("temperature_c"),
-        F.when(checked, coerce_double(F.col("_m_humidity"))).alias("humidity_pct"),
-    ).drop(*typed, "_m_temperature", "_m_humidity", "_parts_event_time", "_parts_emitted_at",
+        F.when(checked, coerce_double(F.col("_m_temperature"), F.col("_t_m_temperature"))).alias("temperature_c"),
+        F.when(checked, coerce_double(F.col("_m_humidity"), F.col("_t_m_humidity"))).alias("humidity_pct"),
+    ).drop(*typed, "_parts_event_time", "_parts_emitted_at",
            *["_t" + c for c in typed])
     step = step.select(
         "*",

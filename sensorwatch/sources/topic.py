@@ -43,9 +43,22 @@ def kafka_sink_options(bootstrap_servers: str, topic: str, **extra: str) -> dict
     return options
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over every core when its scan yields fewer splits than the cluster runs tasks.
+
+    Parsing JSON is CPU-bound; a small dump stored in a few row groups would
+    otherwise parse on a few cores.  A large input has many more splits than
+    cores and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of topic records stored as parquet."""
-    return spark.read.parquet(path).select(*RECORD_COLUMNS)
+    return spread(spark.read.parquet(path).select(*RECORD_COLUMNS))
 
 
 def read_records_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **extra: str) -> DataFrame:
