@@ -16,6 +16,7 @@ from ..functions.stats import finish_summary, merge_summary_aggregates, summary_
 from ..functions.numbers import MEASURE_DECIMAL, exact_mean, round_binary_half_even
 from ..functions.timestamps import format_utc_seconds, plus_seconds
 from ..settings import SCHEMA_VERSION, WINDOW_SECONDS
+from .validation import distinct_by
 
 STAT_COLUMNS = ("count", "avg_temperature_c", "max_temperature_c", "avg_humidity_pct")
 
@@ -63,7 +64,7 @@ def merge_partials(partials: DataFrame, keys=("sensor_id", "window_start"), work
     added, and the largest non-null maximum kept; a group of empty partials
     gives count 0 and null statistics.
     """
-    distinct = partials.dropDuplicates([*keys, worker])
+    distinct = distinct_by(partials, [*keys, worker])
     t = F.col("temperature_sum")
     h = F.col("humidity_sum")
     t_dec = t.try_cast(MEASURE_DECIMAL)

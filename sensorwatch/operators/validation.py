@@ -46,15 +46,16 @@ from ..settings import REQUIRED_FIELDS, REQUIRED_PAYLOAD_FIELDS, SCHEMA_VERSION
 RECORD_ID = ("partition", "offset")
 
 
-def _barrier(outcome: Column) -> Column:
-    """``outcome``, marked non-deterministic so that later filters are not pushed below it.
+def _fence(df: DataFrame) -> DataFrame:
+    """The same rows, behind a point that later filters are not pushed through.
 
     The checks are staged in several projections, each referring to earlier
     columns more than once.  Pushing a filter on an outcome down through them
-    would inline every stage into the condition again and again; the marker
-    keeps such filters above the stage that defines the outcome.
+    would inline every stage into the condition again and again.  Columns
+    produced by a generator (here: exploding a one-element array of the row)
+    cannot be filtered below it, so such filters stay above this point.
     """
-    return F.when(F.spark_partition_id() >= 0, outcome)
+    return df.select(F.explode(F.array(F.struct(*df.columns))).alias("_row")).select("_row.*")
 
 
 def parse_values(records: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def parse_values(records: DataFrame) -> DataFrame:
         .when(~text_is_object(F.col("_text")), F.lit("not_object"))
         .otherwise(F.lit("ok"))
     )
-    return step.withColumn("status", _barrier(status)).drop("_text")
+    return step.withColumn("status", status).drop("_text")
 
 
 def _version_ok(version: Column, kind: Column) -> Column:
@@ -178,12 +179,24 @@ def annotate_records(records: DataFrame) -> DataFrame:
         .when(F.col("temperature_c").isNull(), F.lit("bad_temperature"))
         .when(F.col("humidity_pct").isNull(), F.lit("bad_humidity"))
     )
-    return step.withColumn("reason_code", _barrier(reason))
+    return _fence(step.withColumn("reason_code", reason))
+
+
+def distinct_by(df: DataFrame, keys) -> DataFrame:
+    """One row per value of ``keys``, for rows that are copies of each other.
+
+    A combining aggregation (any value of each other column), so copies
+    collapse map-side before the shuffle; column order is kept.
+    """
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    out = df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]) if others else df.select(*keys).distinct()
+    return out.select(*df.columns)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (partition, offset): repeated deliveries of one record collapse."""
-    return df.dropDuplicates(list(RECORD_ID))
+    return distinct_by(df, RECORD_ID)
 
 
 def decode_record_json(records: DataFrame) -> DataFrame:

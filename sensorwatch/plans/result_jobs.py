@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import changelog
 from ..operators.stats import merge_partials, window_stats
+from ..operators.validation import distinct_by
 from ..operators.windows import dedup_in_window
 from ..functions.timestamps import plus_seconds
 from ..operators.ordering import first_n
@@ -98,7 +99,7 @@ def merge_window_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_from_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored minute partials rolled up to hourly statistics."""
-    rows = partials(spark, tables_dir).dropDuplicates(["sensor_id", "window_start", "worker_id"])
+    rows = distinct_by(partials(spark, tables_dir), ["sensor_id", "window_start", "worker_id"])
     hourly = rows.withColumn("minute", F.col("window_start")).withColumn(
         "window_start", F.date_trunc("hour", F.col("window_start"))
     )
@@ -117,7 +118,7 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window statistics straight from typed readings: one row per reading id, incomplete rows left out."""
-    rows = readings(spark, tables_dir).dropDuplicates(["reading_id"]).where(
+    rows = distinct_by(readings(spark, tables_dir), ["reading_id"]).where(
         F.col("event_time").isNotNull() & F.col("temperature_c").isNotNull() & F.col("humidity_pct").isNotNull()
     )
     as_events = rows.select(

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.validation import distinct_records
 from ..settings import RECORD_COLUMNS, configure_session, new_run_dir, table_path
 from ..sources.topic import arrival_chunks, stream_records
 from .stream_job import (
@@ -88,8 +89,8 @@ def duplicate_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates the streaming job discarded, as reported while the stream ran."""
     paths = run_sensor_stream(spark, tables_dir, "duplicate_report_stream")
     dups = read_sink(spark, paths, "duplicates", READING_SCHEMA)
-    return dups.select("partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition",
-                       "kept_offset").dropDuplicates(["partition", "offset"])
+    return distinct_records(dups.select("partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition",
+                       "kept_offset"))
 
 
 def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_until_drained(start_validation_queries(spark, source, paths))
     valid = read_sink(spark, paths, "valid_events").select("partition", "offset", F.lit(None).cast("string").alias("reason_code"))
     rejects = read_sink(spark, paths, "dead_letters").select("partition", "offset", "reason_code")
-    return valid.unionByName(rejects).dropDuplicates(["partition", "offset"])
+    return distinct_records(valid.unionByName(rejects))
 
 
 def sensor_stats_timed(spark: SparkSession, tables_dir: str, seconds: float = 30.0) -> DataFrame:
