@@ -9,6 +9,7 @@ cluster, point ``stream_records_kafka`` at the topic instead.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,28 @@ def replay_dump(spark: SparkSession, records_path: str, folder: str, chunk_secon
     return target
 
 
+@contextmanager
+def per_batch_codegen(spark: SparkSession):
+    """Start streaming queries with expression-level code generation only.
+
+    Every micro-batch is planned anew; fusing the wide validation plan into
+    one generated method would be compiled again for each batch, while
+    expression-level code is small and reused from the compile cache.  A
+    streaming query keeps the settings it started with, so the session's own
+    setting is restored right after the queries start.
+    """
+    key = "spark.sql.codegen.wholeStage"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _replayed(spark: SparkSession, tables_dir: str, job: str) -> tuple[StreamPaths, DataFrame]:
     configure_session(spark)
     paths = StreamPaths(new_run_dir(spark, job))
@@ -61,7 +84,9 @@ def _replayed(spark: SparkSession, tables_dir: str, job: str) -> tuple[StreamPat
 def run_sensor_stream(spark: SparkSession, tables_dir: str, job: str = "sensor_stats_stream") -> StreamPaths:
     """Replay the topic through the whole streaming job until drained; returns its folders."""
     paths, source = _replayed(spark, tables_dir, job)
-    queries = [start_window_query(spark, source, paths), *start_validation_queries(spark, source, paths)]
+    with per_batch_codegen(spark):
+        dead_letters = start_validation_queries(spark, source, paths, outputs=("dead_letters",))
+        queries = [start_window_query(spark, source, paths), *dead_letters]
     run_until_drained(queries)
     return paths
 
@@ -96,7 +121,9 @@ def duplicate_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome per distinct record from the two validation sinks: null for valid, else the reason code."""
     paths, source = _replayed(spark, tables_dir, "validate_stream")
-    run_until_drained(start_validation_queries(spark, source, paths))
+    with per_batch_codegen(spark):
+        queries = start_validation_queries(spark, source, paths)
+    run_until_drained(queries)
     valid = read_sink(spark, paths, "valid_events").select("partition", "offset", F.lit(None).cast("string").alias("reason_code"))
     rejects = read_sink(spark, paths, "dead_letters").select("partition", "offset", "reason_code")
     return distinct_records(valid.unionByName(rejects))
@@ -105,7 +132,9 @@ def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_stats_timed(spark: SparkSession, tables_dir: str, seconds: float = 30.0) -> DataFrame:
     """The streaming job stopped after ``seconds`` of wall-clock time: the newest update per key so far."""
     paths, source = _replayed(spark, tables_dir, "sensor_stats_timed")
-    run_for_seconds([start_window_query(spark, source, paths, available_now=False)], seconds)
+    with per_batch_codegen(spark):
+        query = start_window_query(spark, source, paths, available_now=False)
+    run_for_seconds([query], seconds)
     if not _exists(spark, paths.sink("updates")):
         return spark.createDataFrame([], "sensor_id string, window_start string, window_end string, count bigint, "
                                          "avg_temperature_c double, max_temperature_c double, "

@@ -117,7 +117,8 @@ def start_window_query(spark: SparkSession, records: DataFrame, paths: StreamPat
     return writer.start()
 
 
-def start_validation_queries(spark: SparkSession, records: DataFrame, paths: StreamPaths, available_now: bool = True):
+def start_validation_queries(spark: SparkSession, records: DataFrame, paths: StreamPaths, available_now: bool = True,
+                             outputs=("valid_events", "dead_letters")):
     """Valid events and dead letters, each to its own parquet sink with its own checkpoint."""
     configure_session(spark)
     annotated = annotate_records(records)
@@ -129,6 +130,8 @@ def start_validation_queries(spark: SparkSession, records: DataFrame, paths: Str
     )
     queries = []
     for name, df in (("valid_events", valid), ("dead_letters", rejects)):
+        if name not in outputs:
+            continue
         writer = df.writeStream.format("parquet").outputMode("append").option("path", paths.sink(name)).option(
             "checkpointLocation", paths.checkpoint(name)
         )
