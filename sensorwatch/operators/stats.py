@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.stats import finish_summary, merge_summary_aggregates, summary_aggregates
 from ..functions.numbers import MEASURE_DECIMAL, exact_mean, round_binary_half_even
 from ..functions.timestamps import format_utc_seconds, plus_seconds
-from ..settings import SCHEMA_VERSION, WINDOW_SECONDS
+from ..settings import SCHEMA_VERSION, WINDOW_SECONDS, checkpoint_root
 from .validation import distinct_by
 
 STAT_COLUMNS = ("count", "avg_temperature_c", "max_temperature_c", "avg_humidity_pct")
@@ -96,34 +96,68 @@ def merge_summaries(summaries: DataFrame, keys=("sensor_id", "window_start")) ->
     return summaries.groupBy(*keys).agg(*merge_summary_aggregates()).select(*keys, *finish_summary())
 
 
-def running_window_stats(kept: DataFrame) -> DataFrame:
+def _summary_parts(x_t, x_h):
+    """Per-row running-summary inputs: decimal terms and inexact flags of both measures."""
+    t_dec, h_dec = x_t.try_cast(MEASURE_DECIMAL), x_h.try_cast(MEASURE_DECIMAL)
+    return t_dec, h_dec, (t_dec.isNull() & x_t.isNotNull()), (h_dec.isNull() & x_h.isNotNull())
+
+
+def running_window_stats(kept: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """After each kept reading, in arrival order, the whole result of its window so far.
 
-    Adds seq and the running count, rounded means and maximum.  The running
-    frame grows row by row inside each (sensor, window) partition.
+    Adds seq and the running count, rounded means and maximum.  Rows are
+    range-partitioned on (sensor, window, arrival), so one window may span
+    several tasks; each task runs the frame over its own slice, and each
+    slice adds the totals of the same window's earlier slices (a small table
+    of per-slice totals, prefix-summed by task order).  No window has to fit
+    in one task.
     """
-    order = Window.partitionBy("sensor_id", "window_start").orderBy("record_timestamp", "partition", "offset")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = kept.withColumn("seq", F.row_number().over(order).cast("bigint"))
-    for prefix, name in (("t", "temperature_c"), ("h", "humidity_pct")):
-        x = F.col(name)
-        dec = x.try_cast(MEASURE_DECIMAL)
-        out = out.withColumn(f"_{prefix}_dec", F.try_sum(dec).over(running))
-        out = out.withColumn(f"_{prefix}_sum", F.sum(x).over(running))
-        out = out.withColumn(
-            f"_{prefix}_inexact", F.max(F.when(dec.isNull() & x.isNotNull(), True).otherwise(False)).over(running)
-        )
-    out = out.withColumn("max_temperature_c", F.max("temperature_c").over(running))
-    seq = F.col("seq")
+    keys = ["sensor_id", "window_start"]
+    order = ["record_timestamp", "partition", "offset"]
+    n = num_partitions or kept.sparkSession.sparkContext.defaultParallelism
+    checkpoint_root(kept.sparkSession)
+    t_dec, h_dec, t_bad, h_bad = _summary_parts(F.col("temperature_c"), F.col("humidity_pct"))
+    ranged = kept.repartitionByRange(n, *keys, *order).withColumn("_task", F.spark_partition_id())
+    ranged = ranged.withColumn("_t_dec", t_dec).withColumn("_h_dec", h_dec).withColumn("_t_bad", t_bad).withColumn(
+        "_h_bad", h_bad
+    ).checkpoint(eager=True)
+    local = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ranged.select(
+        *kept.columns, "_task",
+        F.count(F.lit(1)).over(local).alias("_n"),
+        F.try_sum("_t_dec").over(local).alias("_td"), F.sum("temperature_c").over(local).alias("_ts"),
+        F.max("_t_bad").over(local).alias("_tb"), F.max("temperature_c").over(local).alias("_tm"),
+        F.try_sum("_h_dec").over(local).alias("_hd"), F.sum("humidity_pct").over(local).alias("_hs"),
+        F.max("_h_bad").over(local).alias("_hb"),
+    )
+    slices = ranged.groupBy("_task", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.try_sum("_t_dec").alias("td"), F.sum("temperature_c").alias("ts"),
+        F.max("_t_bad").alias("tb"), F.max("temperature_c").alias("tm"), F.try_sum("_h_dec").alias("hd"),
+        F.sum("humidity_pct").alias("hs"), F.max("_h_bad").alias("hb"),
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.select(
+        "_task", *keys,
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_pn"),
+        F.coalesce(F.try_sum("td").over(earlier), F.lit(0).cast(MEASURE_DECIMAL)).alias("_ptd"),
+        F.coalesce(F.sum("ts").over(earlier), F.lit(0.0)).alias("_pts"),
+        F.coalesce(F.max("tb").over(earlier), F.lit(False)).alias("_ptb"),
+        F.max("tm").over(earlier).alias("_ptm"),
+        F.coalesce(F.try_sum("hd").over(earlier), F.lit(0).cast(MEASURE_DECIMAL)).alias("_phd"),
+        F.coalesce(F.sum("hs").over(earlier), F.lit(0.0)).alias("_phs"),
+        F.coalesce(F.max("hb").over(earlier), F.lit(False)).alias("_phb"),
+    )
+    out = running.join(carry, ["_task", *keys])
+    seq = (F.col("_pn") + F.col("_n")).cast("bigint")
+    t_sum_dec = F.try_add(F.col("_ptd"), F.col("_td"))
+    h_sum_dec = F.try_add(F.col("_phd"), F.col("_hd"))
+    t_mean = exact_mean(t_sum_dec, F.col("_pts") + F.col("_ts"), seq, F.col("_ptb") | F.col("_tb"))
+    h_mean = exact_mean(h_sum_dec, F.col("_phs") + F.col("_hs"), seq, F.col("_phb") | F.col("_hb"))
     return out.select(
-        *[c for c in kept.columns],
-        "seq",
+        *kept.columns,
+        seq.alias("seq"),
         seq.alias("count"),
-        round_binary_half_even(exact_mean(F.col("_t_dec"), F.col("_t_sum"), seq, F.col("_t_inexact"))).alias(
-            "avg_temperature_c"
-        ),
-        "max_temperature_c",
-        round_binary_half_even(exact_mean(F.col("_h_dec"), F.col("_h_sum"), seq, F.col("_h_inexact"))).alias(
-            "avg_humidity_pct"
-        ),
+        round_binary_half_even(t_mean).alias("avg_temperature_c"),
+        F.greatest(F.col("_ptm"), F.col("_tm")).alias("max_temperature_c"),
+        round_binary_half_even(h_mean).alias("avg_humidity_pct"),
     )

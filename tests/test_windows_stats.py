@@ -134,3 +134,33 @@ def test_partials_merge_back_to_window_stats(spark, small_tables):
     diff = merged.exceptAll(direct).count() + direct.exceptAll(merged).count()
     nan_rows = kept.where("isnan(temperature_c) or isnan(humidity_pct)").select("sensor_id", "window_start").distinct().count()
     assert diff <= 2 * nan_rows
+
+
+def test_running_stats_match_single_task_frame(spark, small_tables):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sensorwatch.operators.stats import running_window_stats
+
+    recs = read_records(spark, f"{small_tables}/sensor_records.parquet")
+    kept = dedup_in_window(valid_events(recs, distinct=False))
+    got = running_window_stats(kept, num_partitions=7).select(
+        "sensor_id", "window_start", "partition", "offset", "seq", "count", "avg_temperature_c", "max_temperature_c"
+    )
+    rows = got.collect()
+    by_window = defaultdict(list)
+    for r in rows:
+        by_window[(r["sensor_id"], r["window_start"])].append(r)
+    temps = {(r["partition"], r["offset"]): r["temperature_c"] for r in kept.collect()}
+    for group in by_window.values():
+        group.sort(key=lambda r: r["seq"])
+        assert [r["seq"] for r in group] == list(range(1, len(group) + 1))
+        seen = []
+        for r in group:
+            seen.append(temps[(r["partition"], r["offset"])])
+            exp = bf.decimal_mean_rounded(seen)
+            got_avg = r["avg_temperature_c"]
+            assert got_avg == exp or (exp != exp and got_avg != got_avg)
+    last = {k: g[-1]["count"] for k, g in by_window.items()}
+    stats = {(r["sensor_id"], r["window_start"]): r["count"] for r in window_stats(kept).collect()}
+    assert last == stats
