@@ -46,7 +46,7 @@ from ..settings import REQUIRED_FIELDS, REQUIRED_PAYLOAD_FIELDS, SCHEMA_VERSION
 RECORD_ID = ("partition", "offset")
 
 
-def _fence(df: DataFrame) -> DataFrame:
+def _fence(df: DataFrame, passthrough) -> DataFrame:
     """The same rows, behind a point that later filters are not pushed through.
 
     The checks are staged in several projections, each referring to earlier
@@ -54,8 +54,13 @@ def _fence(df: DataFrame) -> DataFrame:
     would inline every stage into the condition again and again.  Columns
     produced by a generator (here: exploding a one-element array of the row)
     cannot be filtered below it, so such filters stay above this point.
+    The ``passthrough`` input columns stay plain columns, so scans can still
+    skip those a query does not use.
     """
-    return df.select(F.explode(F.array(F.struct(*df.columns))).alias("_row")).select("_row.*")
+    passthrough = [c for c in df.columns if c in set(passthrough)]
+    computed = [c for c in df.columns if c not in set(passthrough)]
+    fenced = df.select(*passthrough, F.explode(F.array(F.struct(*computed))).alias("_row"))
+    return fenced.select(*passthrough, "_row.*").select(*df.columns)
 
 
 def parse_values(records: DataFrame) -> DataFrame:
@@ -179,7 +184,7 @@ def annotate_records(records: DataFrame) -> DataFrame:
         .when(F.col("temperature_c").isNull(), F.lit("bad_temperature"))
         .when(F.col("humidity_pct").isNull(), F.lit("bad_humidity"))
     )
-    return _fence(step.withColumn("reason_code", reason))
+    return _fence(step.withColumn("reason_code", reason), records.columns)
 
 
 def distinct_by(df: DataFrame, keys) -> DataFrame:
