@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_values import is_integer_literal, json_type, member, nonfinite_marker
 from ..settings import RESULT_FIELDS
-from .validation import RECORD_ID, distinct_records, parse_values
+from .validation import distinct_records, parse_values
 
 def encode_results(results: DataFrame) -> DataFrame:
     """(record_key, value) text of each eight-field result row; nulls are written as JSON null."""
@@ -195,6 +195,6 @@ def current_results(compacted: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "RECORD_ID", "apply_changes", "compact", "compacted_view", "consume_results", "count_regressions",
+    "apply_changes", "compact", "compacted_view", "consume_results", "count_regressions",
     "current_results", "decode_errors", "encode_results", "to_topic_records", "version_history", "with_encoding",
 ]

@@ -104,12 +104,12 @@ def sensor_locations(valid: DataFrame) -> DataFrame:
     )
 
 
-def sensor_quality_summary(annotated_distinct: DataFrame, valid: DataFrame, classified: DataFrame) -> DataFrame:
+def sensor_quality_summary(annotated_distinct: DataFrame, classified: DataFrame) -> DataFrame:
     """Per sensor: valid, rejected, duplicates discarded, late and expired readings.
 
     ``annotated_distinct``: one row per distinct record with payload_sensor_id
-    and reason_code; ``valid``: distinct valid events; ``classified``: kept
-    readings with lateness_class.
+    and reason_code; ``classified``: kept readings with lateness_class.
+    Duplicates are the valid records a sensor has beyond its kept readings.
     """
     records = annotated_distinct.where(F.col("payload_sensor_id").isNotNull()).groupBy(
         F.col("payload_sensor_id").alias("sensor_id")

@@ -29,19 +29,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_values import (
-    as_text,
     decode_utf8,
     json_type,
     text_is_object,
     member,
     member_names,
-    missing_names,
     unwrap_parsed,
     wrap_for_parse,
 )
 from ..functions.numbers import coerce_double
 from ..functions.timestamps import instant_from_parts, iso_parts
-from ..settings import REQUIRED_FIELDS, REQUIRED_PAYLOAD_FIELDS, SCHEMA_VERSION
+from ..settings import SCHEMA_VERSION
 
 RECORD_ID = ("partition", "offset")
 

@@ -23,7 +23,6 @@ from ..operators.validation import (
     key_match_check as key_match_rows,
     missing_envelope_fields as missing_rows,
     payload_check as payload_rows,
-    rejected_records,
     schema_version_check as version_rows,
     timestamp_check as timestamp_rows,
     typed_events,
@@ -156,7 +155,7 @@ def sensor_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ann = annotate_records(records(spark, tables_dir))
     per_record = distinct_records(ann.select("partition", "offset", "payload_sensor_id", "reason_code"))
     kept = classify_lateness(dedup_rows(typed_events(ann), WINDOW_SECONDS), ALLOWED_LATENESS_SECONDS)
-    return quality.sensor_quality_summary(per_record, None, kept)
+    return quality.sensor_quality_summary(per_record, kept)
 
 
 # ---- windows, deduplication and lateness ---------------------------------------------------
