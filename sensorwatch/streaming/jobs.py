@@ -30,7 +30,7 @@ from .stream_job import (
 )
 
 # Arrival interval covered by one replayed micro-batch file.
-REPLAY_CHUNK_SECONDS = 1800
+REPLAY_CHUNK_SECONDS = 3600
 
 
 def replay_dump(spark: SparkSession, records_path: str, folder: str, chunk_seconds: int = REPLAY_CHUNK_SECONDS) -> str:
