@@ -23,7 +23,7 @@ def test_valid_event_is_typed(spark):
     assert rows[0]["event_time"].isoformat().startswith("2026-09-09T13:00:05")
 
 
-def test_reference_cases(spark):
+def test_basic_rejections(spark):
     missing = {"event_id": "evt-1", "key": "sensor-01"}
     bad_time = event(event_time="not a date", emitted_at="not a date")
     mismatch = event(key="sensor-99")
