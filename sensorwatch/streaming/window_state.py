@@ -123,7 +123,9 @@ def make_window_step(window_seconds: int, lateness_seconds: int):
             )
             expire_ms = start_ms + (window_seconds + lateness_seconds) * 1000
         index = {eid: i for i, eid in enumerate(ids)}
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(_ORDER, kind="stable")
+        frames = [b for b in batches if len(b)]
+        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=_ORDER + ["event_id"])
+        rows = rows.sort_values(_ORDER, kind="stable")
         out = []
         for r in rows.itertuples(index=False):
             base = {
