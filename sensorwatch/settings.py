@@ -8,6 +8,7 @@ event-time window, with 60 s of allowed lateness.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -81,13 +82,17 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local session) is a fresh local folder created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``.  Only a local session that
+    names none gets a fresh local folder; on a cluster every executor would
+    write to its own disk, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a shared folder: {master} has executors on other machines")
         root = tempfile.mkdtemp(prefix="sensorwatch-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
