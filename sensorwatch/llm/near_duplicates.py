@@ -163,4 +163,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows without an id stay; so do repeated rows of a document that stays.
     """
     groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -140,10 +140,10 @@ def without_repeated_bytes(docs: DataFrame, threshold: int = THRESHOLD) -> DataF
 
     Every occurrence is removed, the first too; ``n_spans`` counts the
     maximal removed runs.  A null text counts as empty.  ``doc_id`` must be
-    unique; rows without one lose nothing, but what they repeat is removed elsewhere.
+    unique; rows without one are returned whole and not compared.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = repeated_windows(docs, threshold).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    runs = repeated_windows(docs.where("doc_id is not null"), threshold).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
 
     def cut(rows: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept")}
