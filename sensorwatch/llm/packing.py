@@ -29,7 +29,7 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
 # Words whose ids a task remembers, and the longest word it remembers.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 CACHED_CHARS = 48
 
 
