@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 # Sentinel strings (NUL-prefixed, so a real text cannot produce them by accident
 # except through a literal escaped NUL) used to carry information through the parser.
-_END_MARK = "\u0000end"
 _NONFINITE_MARK_PREFIX = "\u0000"
 
 # A bare NaN / Infinity / -Infinity token that stands outside any JSON string:
@@ -52,12 +51,17 @@ def wrap_for_parse(text: Column) -> Column:
     element is an end marker.  The newline before the marker keeps an
     unterminated string from swallowing it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _mark_nonfinite(text), F.lit('\n,"\\u0000end"]')))
+    return F.try_parse_json(F.concat(F.lit("["), _mark_nonfinite(text), F.lit('\n,"'), _end_mark(text), F.lit('"]')))
 
 
-def unwrap_parsed(wrapped: Column) -> Column:
+def _end_mark(text: Column) -> Column:
+    """A digest of the text, which the text itself cannot hold."""
+    return F.md5(text.cast("binary"))
+
+
+def unwrap_parsed(wrapped: Column, text: Column) -> Column:
     """The parsed value from ``wrap_for_parse``, or null when the text was not one JSON value."""
-    complete = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & F.try_variant_get(
+    complete = (F.try_variant_get(wrapped, "$[1]", "string") == _end_mark(text)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     return F.when(complete, F.variant_get(wrapped, "$[0]", "variant"))
@@ -72,11 +76,14 @@ def json_type(v: Column) -> Column:
     ``absent`` stands for SQL NULL, which is what a lookup of a missing member
     returns.  The type is read from the first character of the value's JSON
     text (looked up once in a small map), which is far cheaper than
-    describing the value's schema.
+    describing the value's schema.  Only a number too large for a double needs
+    that: its text is that of an infinity, in quotes.
     """
     kinds = F.create_map(*[F.lit(x) for pair in _KIND_BY_FIRST_CHAR.items() for x in pair])
     first = F.substring(F.to_json(v), 1, 1)
-    return F.when(v.isNull(), F.lit("absent")).otherwise(F.coalesce(kinds[first], F.lit("number")))
+    infinite = F.to_json(v).isin('"Infinity"', '"-Infinity"') & (F.schema_of_variant(v) != "STRING")
+    return F.when(v.isNull(), F.lit("absent")).when(first == '"', F.when(infinite, F.lit("number")).otherwise(F.lit("string"))).otherwise(
+        F.coalesce(kinds[first], F.lit("number")))
 
 
 def text_is_object(text: Column) -> Column:

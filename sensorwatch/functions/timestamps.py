@@ -16,7 +16,7 @@ _ISO_INSTANT = (
     r"^(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"  # date, extended or basic
     r"(?s:.)"  # separator
     r"([01][0-9]|2[0-3])(?:(:?)([0-5][0-9])(?:\6([0-5][0-9])(?:[.,]([0-9]+))?)?)?"  # time
-    r"(Z|[+-](?:0[0-9]|1[0-7])(?::?[0-5][0-9])?)$"  # zone
+    r"(Z|[+-](?:0[0-9]|1[0-7])(?::?[0-5][0-9])?)\z"  # zone
 )
 _GROUPS = "\u0001$1|$3|$4|$5|$7|$8|$9|$10"
 

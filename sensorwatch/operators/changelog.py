@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_values import is_integer_literal, json_type, member, nonfinite_marker
-from ..settings import RESULT_FIELDS
+from ..settings import RECORD_SCHEMA, RESULT_FIELDS, path_exists
+from .ordering import number_rows
 from .validation import distinct_records, parse_values
 
+
 def encode_results(results: DataFrame) -> DataFrame:
     """(record_key, value) text of each eight-field result row; nulls are written as JSON null."""
     value = F.to_json(F.struct(*[F.col(c) for c in RESULT_FIELDS]), {"ignoreNullFields": "false"})
@@ -33,6 +35,24 @@ def with_encoding(results: DataFrame) -> DataFrame:
     return results.select(key.alias("record_key"), value.alias("value"), *results.columns)
 
 
+def write_changelog(results: DataFrame, path: str, partitions: int = 3) -> None:
+    """Append results to a topic kept as a folder, as records that ``consume_results`` and ``compact`` read back.
+
+    A key always goes to one partition.  Offsets follow on from those that the
+    folder holds, in key order, so a result published later replaces the one
+    before.  With a Kafka cluster, give ``to_topic_records`` to
+    ``write_records_kafka`` instead: the broker numbers the records.
+    """
+    spark = results.sparkSession
+    records = to_topic_records(encode_results(results)).withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    numbered = number_rows(records, ["partition"], ["key"], out="offset")
+    next_offset = 0
+    if path_exists(spark, path):
+        next_offset = (spark.read.schema(RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0] or 0) + 1
+    numbered.select("key", "value", "partition", (F.col("offset") + next_offset).alias("offset"),
+                    F.current_timestamp().alias("timestamp")).write.mode("append").parquet(path)
+
+
 def to_topic_records(encoded: DataFrame) -> DataFrame:
     """Binary key and value columns, as a topic sink takes them."""
     return encoded.select(
@@ -104,31 +124,35 @@ def _newest_per_key(records: DataFrame) -> DataFrame:
     return newest.select("key", "r.partition", "r.offset", "r.timestamp", "r.value")
 
 
-def compact(records: DataFrame) -> DataFrame:
-    """What log compaction leaves: the newest live record per key, tombstoned keys removed.
+def latest_versions(records: DataFrame) -> DataFrame:
+    """The newest record per key, deletions (null values) included, as a table to merge later changes into.
 
     Output: record_key, partition, offset, timestamp, value (binary), key (binary).
     """
-    newest = _newest_per_key(records).where(F.col("value").isNotNull())
-    return newest.select(
+    return _newest_per_key(records).select(
         F.col("key").cast("string").alias("record_key"), "partition", "offset", "timestamp", "value", "key"
     )
 
 
+def compact(records: DataFrame) -> DataFrame:
+    """What log compaction leaves: ``latest_versions`` without the deleted keys."""
+    return latest_versions(records).where(F.col("value").isNotNull())
+
+
 def compacted_view(compacted: DataFrame) -> DataFrame:
-    """(record_key, partition, offset, value as UTF-8 text) of a compacted table."""
-    return compacted.select("record_key", "partition", "offset", F.col("value").cast("string").alias("value"))
+    """(record_key, partition, offset, value as UTF-8 text) of the live keys of a compacted table."""
+    return compacted.where(F.col("value").isNotNull()).select("record_key", "partition", "offset", F.col("value").cast("string").alias("value"))
 
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert/delete ``changes`` (topic records) into a compacted ``table``.
+    """Upsert/delete ``changes`` (topic records) into a ``table`` of latest versions.
 
-    Rows of the stored table compete with the new records under the same rule
-    as compaction, so replaying the same changes gives the same table.
+    Stored rows compete with the new records under the same rule as
+    compaction.  Deletions stay in the table with their offset, so applying
+    any earlier record again changes nothing.
     """
-    stored = table.select("key", "value", "partition", "offset", "timestamp")
-    incoming = changes.select("key", "value", "partition", "offset", "timestamp")
-    return compact(stored.unionByName(incoming))
+    columns = ["key", "value", "partition", "offset", "timestamp"]
+    return latest_versions(table.select(columns).unionByName(changes.select(columns)))
 
 
 def version_history(records: DataFrame) -> DataFrame:
@@ -193,8 +217,3 @@ def current_results(compacted: DataFrame) -> DataFrame:
         & F.col("count").isNotNull()
     )
 
-
-__all__ = [
-    "apply_changes", "compact", "compacted_view", "consume_results", "count_regressions",
-    "current_results", "decode_errors", "encode_results", "to_topic_records", "version_history", "with_encoding",
-]

@@ -35,13 +35,12 @@ def distinct_events_per_hour(valid: DataFrame, relative_sd: float = 0.01) -> Dat
 
 
 def heavy_hitters(records: DataFrame, threshold: float = 0.05, slack: float = 0.005) -> DataFrame:
-    """Record keys holding at least ``threshold`` of the keyed records, in one pass.
+    """Record keys holding at least ``threshold`` of the keyed records.
 
-    Counts combine map-side per key; repeated deliveries are not removed,
-    which moves a share by far less than ``slack``.  Keys whose estimated
-    share reaches ``threshold - slack`` are reported.
+    Repeated deliveries of one record count once.  Keys whose share reaches
+    ``threshold - slack`` are reported.
     """
-    counts = records.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    counts = records.where(F.col("key").isNotNull()).select("key", "partition", "offset").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     shares = with_total(counts, "n").select(
         F.col("key").cast("string").alias("record_key"), (F.col("n") / F.col("total")).alias("approx_share")
     )

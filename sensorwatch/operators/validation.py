@@ -65,7 +65,7 @@ def parse_values(records: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value, a VARIANT) and ``status`` (ok, null_value, invalid_json, not_object)."""
     step = records.withColumn("_text", decode_utf8(F.col("value")))
     step = step.withColumn("_wrapped", wrap_for_parse(F.col("_text")))
-    step = step.withColumn("_v", unwrap_parsed(F.col("_wrapped"))).drop("_wrapped")
+    step = step.withColumn("_v", unwrap_parsed(F.col("_wrapped"), F.col("_text"))).drop("_wrapped")
     status = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_v").isNull(), F.lit("invalid_json"))

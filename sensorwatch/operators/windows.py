@@ -12,7 +12,7 @@ it combines map-side and spreads a hot sensor over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import plus_seconds, seconds_between, window_start
@@ -42,37 +42,36 @@ def tumbling_window_assign(events: DataFrame, size: int = WINDOW_SECONDS) -> Dat
     )
 
 
-def dedup_in_window(events: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
+def dedup_in_window(events: DataFrame, size: int = WINDOW_SECONDS, columns=KEPT_COLUMNS) -> DataFrame:
     """Kept readings: the first copy in arrival order per (sensor_id, window_start, event_id).
 
     Output columns: sensor_id, window_start, window_end, event_id and the kept
-    copy's partition, offset, record_timestamp, event_time, emitted_at,
-    location, temperature_c, humidity_pct.
+    copy's ``columns``.  Name only those needed: they all travel to where
+    copies meet.
     """
     windowed = assign_windows(events, size)
-    first = F.min_by(F.struct(*KEPT_COLUMNS), arrival_order()).alias("kept")
+    first = F.min_by(F.struct(*columns), arrival_order()).alias("kept")
     kept = windowed.groupBy(*DEDUP_KEY).agg(first)
     return kept.select(
         *DEDUP_KEY, plus_seconds(F.col("window_start"), size).alias("window_end"),
-        *[F.col(f"kept.{c}").alias(c) for c in KEPT_COLUMNS],
+        *[F.col(f"kept.{c}").alias(c) for c in columns],
     )
 
 
-def duplicate_copies(events: DataFrame, kept: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
-    """Every discarded copy, with the kept copy's partition and offset.
+def duplicate_copies(events: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
+    """Every discarded copy, with the kept copy's partition, offset and timestamp.
 
-    ``events`` are distinct valid records; ``kept`` is ``dedup_in_window`` of
-    them.  Each copy meets only its own kept copy (an equi-join on the dedup
-    key), so no pairs within a group are formed; a hot key is split by
-    adaptive skew-join handling.
+    Copies of one event id in one window are few, so they meet in a window
+    over the deduplication key.  Repeated deliveries of one record are not
+    copies of it, but each is listed if the record itself is discarded.
     """
     windowed = assign_windows(events, size).select(*DEDUP_KEY, "partition", "offset", "record_timestamp")
-    kept_ids = kept.select(
-        *DEDUP_KEY, F.col("partition").alias("kept_partition"), F.col("offset").alias("kept_offset"),
-        F.col("record_timestamp").alias("kept_timestamp"),
+    first = F.min(arrival_order()).over(Window.partitionBy(*DEDUP_KEY))
+    found = windowed.withColumn("_kept", first).where(~((F.col("partition") == F.col("_kept.partition")) & (F.col("offset") == F.col("_kept.offset"))))
+    return found.select(
+        *DEDUP_KEY, "partition", "offset", "record_timestamp", F.col("_kept.partition").alias("kept_partition"),
+        F.col("_kept.offset").alias("kept_offset"), F.col("_kept.record_timestamp").alias("kept_timestamp"),
     )
-    joined = windowed.join(kept_ids, list(DEDUP_KEY))
-    return joined.where(~((F.col("partition") == F.col("kept_partition")) & (F.col("offset") == F.col("kept_offset"))))
 
 
 def classify_lateness(kept: DataFrame, lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:

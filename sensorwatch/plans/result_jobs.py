@@ -60,7 +60,7 @@ def upsert_aggregates_incremental(spark: SparkSession, tables_dir: str,
     cut = F.lit(cutoff).try_cast("timestamp")
     run = new_run_dir(spark, "upsert_aggregates")
     initial = os.path.join(run, "v0")
-    changelog.compact(recs.where(F.col("timestamp") < cut)).write.mode("error").parquet(initial)
+    changelog.latest_versions(recs.where(F.col("timestamp") < cut)).write.mode("error").parquet(initial)
     later = recs.where(F.col("timestamp") >= cut)
     merged = os.path.join(run, "v1")
     changelog.apply_changes(spark.read.parquet(initial), later).write.mode("error").parquet(merged)

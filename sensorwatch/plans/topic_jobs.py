@@ -175,9 +175,7 @@ def dedup_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each discarded copy with the copy kept instead."""
-    valid = events(spark, tables_dir)
-    kept = dedup_rows(valid)
-    return duplicate_copies(valid, kept).select(
+    return duplicate_copies(events(spark, tables_dir)).select(
         "partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition", "kept_offset"
     )
 

@@ -17,13 +17,15 @@ from ..settings import RECORD_COLUMNS, RECORD_SCHEMA
 def kafka_source_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str, str]:
     """Options that read ``topic`` from the earliest offset, with no consumer-group commits.
 
+    Offsets that the topic no longer holds are an error, not skipped.
+
     Spark tracks progress in its own checkpoint, so nothing is committed to the broker.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "includeHeaders": "false",
     }
     options.update(extra)
@@ -81,23 +83,6 @@ def stream_records_kafka(spark: SparkSession, bootstrap_servers: str, topic: str
     return spark.readStream.format("kafka").options(**options).load().select(*RECORD_COLUMNS)
 
 
-def first_records(records: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` records in arrival order (timestamp, partition, offset), each delivery counted.
-
-    ``n`` of zero or less means all records.  A top-``n`` selection keeps only
-    ``n`` rows per task before the final merge.
-    """
-    if n <= 0:
-        return records
-    return records.orderBy("timestamp", "partition", "offset").limit(int(n))
-
-
-def write_records(records: DataFrame, path: str, mode: str = "error") -> None:
-    """Write topic records (key, value, partition, offset, timestamp) as parquet."""
-    records.write.mode(mode).parquet(path)
-
-
-def arrival_chunks(records: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Add ``chunk``: arrival time bucket of ``chunk_seconds``, used to lay a dump out as micro-batch files."""
-    micros = F.unix_micros("timestamp")
-    return records.withColumn("chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("bigint"))
+def write_records_kafka(records: DataFrame, bootstrap_servers: str, topic: str, **extra: str) -> None:
+    """Publish records (key, value) to a Kafka topic; usable on a micro-batch as well."""
+    records.select("key", "value").write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic, **extra)).save()

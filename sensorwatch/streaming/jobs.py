@@ -1,26 +1,25 @@
 """Streaming jobs over a topic dump, each a function of (spark, tables_dir).
 
-A dump of the topic is replayed as a stream: its records are laid out as one
-file per arrival interval, in arrival order, and read one file per
-micro-batch, so state, expiry and restarts behave as on a live topic.  On a
+A dump of the topic is replayed as a stream: its records are laid out as files
+of successive arrival times and read a few files per micro-batch.  On a
 cluster, point ``stream_records_kafka`` at the topic instead.
 """
 
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.validation import distinct_records
-from ..settings import RECORD_COLUMNS, configure_session, new_run_dir, table_path
-from ..sources.topic import arrival_chunks, stream_records
+from ..settings import RECORD_COLUMNS, configure_session, new_run_dir, path_exists, table_path
+from ..sources.topic import stream_records
 from .stream_job import (
-    READING_SCHEMA,
     UPDATE_SCHEMA,
     StreamPaths,
+    discarded_copies,
+    kept_readings,
     latest_results,
     read_sink,
     run_for_seconds,
@@ -29,65 +28,30 @@ from .stream_job import (
     start_window_query,
 )
 
-# Arrival interval covered by one replayed micro-batch file.
-REPLAY_CHUNK_SECONDS = 3600
+# Micro-batches that a replayed dump is read in.
+REPLAY_BATCHES = 4
 
 
-def replay_dump(spark: SparkSession, records_path: str, folder: str, chunk_seconds: int = REPLAY_CHUNK_SECONDS) -> str:
-    """Lay a topic dump out as files in arrival order, one per ``chunk_seconds`` of arrival time.
-
-    The dump is first written partitioned by chunk; each chunk is then
-    appended to ``folder`` in ascending order (reading only its own
-    partition), so file modification order follows arrival order.
-    """
-    staging = os.path.join(folder, "_staging")
-    target = os.path.join(folder, "records")
+def replay_dump(spark: SparkSession, records_path: str, folder: str) -> tuple[str, int]:
+    """Lay a topic dump out as files of successive arrival times, all written at once; returns folder and number of files."""
+    files = max(REPLAY_BATCHES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     dump = spark.read.parquet(records_path).select(*RECORD_COLUMNS)
-    arrival_chunks(dump, chunk_seconds).write.partitionBy("chunk").parquet(staging)
-    staged = spark.read.parquet(staging)
-    chunks = [r[0] for r in staged.select("chunk").distinct().orderBy("chunk").collect()]
-    for chunk in chunks:
-        part = staged.where(F.col("chunk") == chunk).select(*RECORD_COLUMNS)
-        part.sortWithinPartitions("timestamp", "partition", "offset").coalesce(1).write.mode("append").parquet(target)
-    return target
-
-
-@contextmanager
-def per_batch_codegen(spark: SparkSession):
-    """Start streaming queries with expression-level code generation only.
-
-    Every micro-batch is planned anew; fusing the wide validation plan into
-    one generated method would be compiled again for each batch, while
-    expression-level code is small and reused from the compile cache.  A
-    streaming query keeps the settings it started with, so the session's own
-    setting is restored right after the queries start.
-    """
-    key = "spark.sql.codegen.wholeStage"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    dump.repartitionByRange(files, "timestamp", "partition", "offset").write.parquet(folder)
+    return folder, files
 
 
 def _replayed(spark: SparkSession, tables_dir: str, job: str) -> tuple[StreamPaths, DataFrame]:
     configure_session(spark)
     paths = StreamPaths(new_run_dir(spark, job))
-    source = replay_dump(spark, table_path(tables_dir, "sensor_records"), os.path.join(paths.root, "input"))
-    return paths, stream_records(spark, source, max_files_per_trigger=1)
+    source, files = replay_dump(spark, table_path(tables_dir, "sensor_records"), os.path.join(paths.root, "input"))
+    return paths, stream_records(spark, source, max_files_per_trigger=-(-files // REPLAY_BATCHES))
 
 
 def run_sensor_stream(spark: SparkSession, tables_dir: str, job: str = "sensor_stats_stream") -> StreamPaths:
     """Replay the topic through the whole streaming job until drained; returns its folders."""
     paths, source = _replayed(spark, tables_dir, job)
-    with per_batch_codegen(spark):
-        dead_letters = start_validation_queries(spark, source, paths, outputs=("dead_letters",))
-        queries = [start_window_query(spark, source, paths), *dead_letters]
-    run_until_drained(queries)
+    dead_letters = start_validation_queries(spark, source, paths, outputs=("dead_letters",))
+    run_until_drained([start_window_query(spark, source, paths), *dead_letters])
     return paths
 
 
@@ -105,25 +69,21 @@ def sensor_stats_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings the streaming deduplication kept, once drained."""
     paths = run_sensor_stream(spark, tables_dir, "dedup_stream")
-    kept = read_sink(spark, paths, "kept", READING_SCHEMA)
-    return kept.select("sensor_id", "window_start", "event_id", "partition", "offset", "event_time",
-                       "temperature_c", "humidity_pct")
+    return kept_readings(spark, paths).select("sensor_id", "window_start", "event_id", "partition", "offset", "event_time",
+                                              "temperature_c", "humidity_pct")
 
 
 def duplicate_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates the streaming job discarded, as reported while the stream ran."""
     paths = run_sensor_stream(spark, tables_dir, "duplicate_report_stream")
-    dups = read_sink(spark, paths, "duplicates", READING_SCHEMA)
-    return distinct_records(dups.select("partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition",
-                       "kept_offset"))
+    return distinct_records(discarded_copies(spark, paths).select(
+        "partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition", "kept_offset"))
 
 
 def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome per distinct record from the two validation sinks: null for valid, else the reason code."""
     paths, source = _replayed(spark, tables_dir, "validate_stream")
-    with per_batch_codegen(spark):
-        queries = start_validation_queries(spark, source, paths)
-    run_until_drained(queries)
+    run_until_drained(start_validation_queries(spark, source, paths))
     valid = read_sink(spark, paths, "valid_events").select("partition", "offset", F.lit(None).cast("string").alias("reason_code"))
     rejects = read_sink(spark, paths, "dead_letters").select("partition", "offset", "reason_code")
     return distinct_records(valid.unionByName(rejects))
@@ -132,22 +92,15 @@ def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_stats_timed(spark: SparkSession, tables_dir: str, seconds: float = 30.0) -> DataFrame:
     """The streaming job stopped after ``seconds`` of wall-clock time: the newest update per key so far."""
     paths, source = _replayed(spark, tables_dir, "sensor_stats_timed")
-    with per_batch_codegen(spark):
-        query = start_window_query(spark, source, paths, available_now=False)
+    query = start_window_query(spark, source, paths, available_now=False)
     run_for_seconds([query], seconds)
-    if not _exists(spark, paths.sink("updates")):
+    if not path_exists(spark, paths.sink("updates")):
         return spark.createDataFrame([], "sensor_id string, window_start string, window_end string, count bigint, "
                                          "avg_temperature_c double, max_temperature_c double, "
                                          "avg_humidity_pct double, schema_version int")
     return latest_results(spark, paths)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def batch_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows where the drained streaming result differs from the batch result (lateness removals)."""
     from ..plans.result_jobs import sensor_stats_batch

@@ -1,24 +1,24 @@
 """The sensor job as Structured Streaming queries.
 
-Two queries share one source of topic records, each with its own checkpoint:
-
-* ``valid`` / ``rejects``: stateless validation; valid typed events and
-  dead letters go to their own sinks (re-deliveries of one offset collapse);
-* ``windows``: valid readings get their event-time window, readings arriving
-  at or after window end plus the allowed lateness are dropped (they are not
-  rejects), and a keyed stateful operator per (sensor, window) deduplicates
-  event ids and keeps the running summary.  Its state times out when the
-  arrival-time watermark passes the window end plus lateness.
-
-Expiry is judged per reading by its own arrival time, so the drained result
-does not depend on how the input was cut into micro-batches, and far-future
-event times neither advance the clock nor expire other windows.
-
-Every micro-batch of the ``windows`` query writes, under its batch id:
-``updates`` (the whole window result so far, with its changelog key and JSON
-value), ``kept`` (first copies) and ``duplicates`` (discarded copies).
-Rewriting a batch id replaces that batch's files, so a retried batch is not
-double-counted.  Reducing ``updates`` to the newest row per key gives the
+Queries over one source of topic records, each with its own checkpoint:
+
+* ``valid_events`` / ``dead_letters``: stateless validation, each outcome to
+  its own sink.  Re-deliveries of a record are written again and collapse when
+  the sink is read.
+* ``windows``: valid readings get their event-time window; readings arriving
+  at or after window end plus the allowed lateness are left out (they are not
+  rejects).  Each micro-batch stores its readings and then recomputes every
+  window that it touched from all stored readings of that window, with the
+  batch job's own operators.
+
+What a window has seen is kept as rows of a stored table, partitioned by hour
+of event time, not in the engine's keyed state.  So nothing has a watermark:
+a topic partition that lags hours behind the others loses nothing, the result
+does not depend on how the input was cut into micro-batches, and no window has
+to fit in one task.  Hours older than the topic's retention can be deleted.
+
+Every micro-batch writes under its batch id, and a retried batch replaces what
+it wrote before.  Reducing ``updates`` to the newest row per key gives the
 latest-value table.
 """
 
@@ -28,27 +28,15 @@ import os
 import time
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.stats import finish_summary
 from ..functions.timestamps import plus_seconds, window_start
 from ..operators.changelog import with_encoding
-from ..operators.stats import format_results
+from ..operators.stats import format_results, window_stats
 from ..operators.validation import annotate_records, rejected_records, typed_events
+from ..operators.windows import dedup_in_window, duplicate_copies
 from ..settings import ALLOWED_LATENESS_SECONDS, WINDOW_SECONDS, configure_session
-from . import window_state
-from .window_state import OUTPUT_SCHEMA, STATE_SCHEMA, make_window_step
-
-# Ship the per-window state function by value, so Python workers need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(window_state)
-
-# How far arrival times may run out of order between micro-batches before a
-# reading is treated as behind the arrival-time watermark.
-ARRIVAL_DISORDER = "60 seconds"
 
 
 @dataclass
@@ -62,59 +50,49 @@ class StreamPaths:
         return os.path.join(self.root, "checkpoints", name)
 
 
-def counted_readings(records: DataFrame, window: int = WINDOW_SECONDS,
-                     lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
-    """Valid readings with their window, less those that arrive after window end plus lateness."""
-    events = typed_events(annotate_records(records))
-    start = window_start(F.col("event_time"), window)
-    windowed = events.withColumn("window_start", start)
-    deadline = plus_seconds(F.col("window_start"), window + lateness)
-    return windowed.where(F.col("record_timestamp") < deadline).select(
-        "sensor_id", "window_start", "event_id", "partition", "offset", "record_timestamp", "event_time",
-        "temperature_c", "humidity_pct",
-    )
+READING_COLUMNS = ("partition", "offset", "record_timestamp", "event_time", "temperature_c", "humidity_pct")
+READING_SCHEMA = (
+    "sensor_id string, window_start timestamp, event_id string, partition int, offset bigint, "
+    "record_timestamp timestamp, event_time timestamp, temperature_c double, humidity_pct double, batch bigint, hour bigint"
+)
+UPDATE_SCHEMA = (
+    "record_key string, value string, sensor_id string, window_start string, window_end string, count bigint, "
+    "avg_temperature_c double, max_temperature_c double, avg_humidity_pct double, schema_version int, batch_id bigint"
+)
 
 
-def window_updates(readings: DataFrame, window: int = WINDOW_SECONDS,
-                   lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
-    """Keyed stateful deduplication and summary per (sensor_id, window_start)."""
-    watermarked = readings.withWatermark("record_timestamp", ARRIVAL_DISORDER)
-    return watermarked.groupBy("sensor_id", "window_start").applyInPandasWithState(
-        make_window_step(window, lateness), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+def counted_readings(records: DataFrame, window: int = WINDOW_SECONDS, lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
+    """Valid readings with their window, less those that arrive after window end plus lateness."""
+    windowed = typed_events(annotate_records(records)).withColumn("window_start", window_start(F.col("event_time"), window))
+    deadline = plus_seconds(F.col("window_start"), window + lateness)
+    hour = F.floor(F.unix_seconds("window_start") / 3600).cast("bigint")
+    return windowed.where(F.col("record_timestamp") < deadline).select("sensor_id", "window_start", "event_id", *READING_COLUMNS, hour.alias("hour"))
 
 
-def _write_batch_outputs(paths: StreamPaths, window: int):
+def _write_batch(paths: StreamPaths, window: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            upd = batch.where(F.col("kind") == "update")
-            stats = upd.select("sensor_id", "window_start", plus_seconds(F.col("window_start"), window).alias("window_end"),
-                               *finish_summary())
-            result = with_encoding(format_results(stats)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            result.write.mode("overwrite").parquet(os.path.join(paths.sink("updates"), f"batch={batch_id}"))
-            for kind, name in (("kept", "kept"), ("duplicate", "duplicates")):
-                rows = batch.where(F.col("kind") == kind).select(
-                    "sensor_id", "window_start", "event_id", "partition", "offset", "record_timestamp", "event_time",
-                    "temperature_c", "humidity_pct", "kept_partition", "kept_offset",
-                )
-                rows.write.mode("overwrite").parquet(os.path.join(paths.sink(name), f"batch={batch_id}"))
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(paths.sink("readings"), f"batch={batch_id}"))
+        stored = read_sink(spark, paths, "readings", READING_SCHEMA).where(F.col("batch") <= batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select("hour", "sensor_id", "window_start").distinct()
+        again = stored.join(touched, ["hour", "sensor_id", "window_start"], "left_semi")
+        results = format_results(window_stats(dedup_in_window(again, window, READING_COLUMNS), window))
+        updates = with_encoding(results).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        updates.write.mode("overwrite").parquet(os.path.join(paths.sink("updates"), f"batch={batch_id}"))
 
     return write
 
 
+def _started(writer, available_now: bool):
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_window_query(spark: SparkSession, records: DataFrame, paths: StreamPaths, window: int = WINDOW_SECONDS,
                        lateness: int = ALLOWED_LATENESS_SECONDS, available_now: bool = True):
     configure_session(spark)
-    updates = window_updates(counted_readings(records, window, lateness), window, lateness)
-    writer = updates.writeStream.outputMode("update").foreachBatch(_write_batch_outputs(paths, window)).option(
-        "checkpointLocation", paths.checkpoint("windows")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    readings = counted_readings(records, window, lateness)
+    writer = readings.writeStream.foreachBatch(_write_batch(paths, window)).option("checkpointLocation", paths.checkpoint("windows"))
+    return _started(writer, available_now)
 
 
 def start_validation_queries(spark: SparkSession, records: DataFrame, paths: StreamPaths, available_now: bool = True,
@@ -122,23 +100,19 @@ def start_validation_queries(spark: SparkSession, records: DataFrame, paths: Str
     """Valid events and dead letters, each to its own parquet sink with its own checkpoint."""
     configure_session(spark)
     annotated = annotate_records(records)
-    valid = typed_events(annotated).withWatermark("record_timestamp", "10 minutes").dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
-    rejects = rejected_records(annotated).withWatermark("timestamp", "10 minutes").dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
-    queries = []
-    for name, df in (("valid_events", valid), ("dead_letters", rejects)):
-        if name not in outputs:
-            continue
-        writer = df.writeStream.format("parquet").outputMode("append").option("path", paths.sink(name)).option(
-            "checkpointLocation", paths.checkpoint(name)
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
-    return queries
+    outcomes = {"valid_events": typed_events(annotated), "dead_letters": rejected_records(annotated)}
+    return [_started(outcomes[name].writeStream.format("parquet").outputMode("append").option("path", paths.sink(name))
+                     .option("checkpointLocation", paths.checkpoint(name)), available_now) for name in outputs]
+
+
+def kept_readings(spark: SparkSession, paths: StreamPaths, window: int = WINDOW_SECONDS) -> DataFrame:
+    """The first copy, in arrival order, of each reading the stream has counted."""
+    return dedup_in_window(read_sink(spark, paths, "readings", READING_SCHEMA), window, READING_COLUMNS)
+
+
+def discarded_copies(spark: SparkSession, paths: StreamPaths, window: int = WINDOW_SECONDS) -> DataFrame:
+    """Every later copy of a counted reading, with the partition and offset of the copy that counts."""
+    return duplicate_copies(read_sink(spark, paths, "readings", READING_SCHEMA), window)
 
 
 def read_sink(spark: SparkSession, paths: StreamPaths, name: str, schema: str | None = None) -> DataFrame:
@@ -149,18 +123,6 @@ def read_sink(spark: SparkSession, paths: StreamPaths, name: str, schema: str |
     return reader.parquet(path)
 
 
-UPDATE_SCHEMA = (
-    "record_key string, value string, sensor_id string, window_start string, window_end string, count bigint, "
-    "avg_temperature_c double, max_temperature_c double, avg_humidity_pct double, schema_version int, "
-    "batch_id bigint"
-)
-READING_SCHEMA = (
-    "sensor_id string, window_start timestamp, event_id string, partition int, offset bigint, "
-    "record_timestamp timestamp, event_time timestamp, temperature_c double, humidity_pct double, "
-    "kept_partition int, kept_offset bigint"
-)
-
-
 def latest_results(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The latest-value table of the published updates: the newest update per key."""
     upd = read_sink(spark, paths, "updates", UPDATE_SCHEMA)

@@ -1,66 +1,75 @@
-import os
-import tempfile
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
+import pytest
 
 from helpers import encode, event
 from sensorwatch.operators.stats import format_results, window_stats
-from sensorwatch.operators.validation import valid_events
-from sensorwatch.operators.windows import dedup_in_window, not_expired
-from sensorwatch.settings import RECORD_SCHEMA
-from sensorwatch.sources.topic import read_records, stream_records
-from sensorwatch.streaming.stream_job import StreamPaths, latest_results, read_sink, run_until_drained, start_window_query
-
-T0 = datetime(2026, 9, 9, 13, 0, 0, tzinfo=timezone.utc)
-
-# Micro-batches of one sensor: (event id, event second past 13:00:00, arrival second).
-BATCHES = [
-    [("a", 5, 6), ("a", 5, 7), ("b", 50, 51)],
-    [("c", 70, 71), ("a", 65, 72)],
-    [("d", 110, 111)],
-    [("f", 111, 112)],
-    [("e", 10, 113), ("a", 20, 114)],
-    [("g", 125, 126)],
-    [("h", 126, 127), ("i", 30, 128)],
-    [("j", 31, 200)],
-]
-
-
-def _write_batches(spark, folder, batches, first_offset=0):
-    offset = first_offset
+from sensorwatch.operators.validation import valid_events, validate_records
+from sensorwatch.operators.windows import dedup_in_window, duplicate_copies, not_expired
+from sensorwatch.settings import RECORD_SCHEMA, checkpoint_root
+from sensorwatch.sources.topic import kafka_sink_options, kafka_source_options, read_records, stream_records
+from sensorwatch.streaming.stream_job import (StreamPaths, discarded_copies, kept_readings, latest_results, read_sink, run_until_drained,
+                                              start_validation_queries, start_window_query)
+
+T0 = datetime(2025, 4, 17, 22, 0, 0, tzinfo=timezone.utc)
+
+
+def write_files(spark, folder, batches):
+    """One file per batch of (partition, offset, event id, event second, arrival second); no event id: a damaged value."""
     for rows in batches:
         data = []
-        for eid, event_s, arrival_s in rows:
-            t = (T0 + timedelta(seconds=event_s)).strftime("%Y-%m-%dT%H:%M:%SZ")
-            data.append((b"sensor-01", encode(event(event_id=eid, event_time=t, emitted_at=t)), 0, offset,
-                         T0 + timedelta(seconds=arrival_s)))
-            offset += 1
+        for partition, offset, eid, event_s, arrival_s in rows:
+            t = (T0 + timedelta(seconds=event_s)).isoformat()
+            value = encode(event(event_id=eid, event_time=t, emitted_at=t)) if eid else b"{"
+            data.append((b"fern-7", value, partition, offset, T0 + timedelta(seconds=arrival_s)))
         spark.createDataFrame(data, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-    return offset
-
 
-def _counts(df):
-    return {r["window_start"]: r["count"] for r in df.collect()}
 
+def test_a_partition_an_hour_behind_loses_nothing(spark, tmp_path):
+    # Partition 0 is read an hour of arrivals ahead of partition 1, whose readings are older but in time.
+    ahead = [[(0, 10 * h + k, f"a{k}", 1200 * h + 7 * k, 1200 * h + 7 * k + 1) for k in range(9)] for h in range(4)]
+    behind = [[(1, 10 * h + k, f"{'ab'[k % 2]}{k}", 1200 * h + 7 * k, 1200 * h + 7 * k) for k in range(9)] + [(1, 10 * h + 9, None, 0, 1200 * h + 70)]
+              for h in range(4)]
+    expired = [[(1, 90, "late", 5, 121), (1, 91, "in time", 5, 119), (1, 91, "in time", 5, 119)]]
+    source, paths = str(tmp_path / "in"), StreamPaths(str(tmp_path / "job"))
+    for part in (ahead + behind[:1], behind[1:] + expired):  # the job is restarted in between
+        write_files(spark, source, part)
+        records = stream_records(spark, source, 1)
+        run_until_drained([start_window_query(spark, records, paths), *start_validation_queries(spark, records, paths)])
 
-def test_stream_matches_batch_rule_and_survives_restart(spark):
-    root = tempfile.mkdtemp(prefix="sensorwatch-stream-test-")
-    source = os.path.join(root, "in")
-    paths = StreamPaths(os.path.join(root, "job"))
-    _write_batches(spark, source, BATCHES[:4])
-    run_until_drained([start_window_query(spark, stream_records(spark, source, 1), paths)])
-    offset = _write_batches(spark, source, BATCHES[4:], first_offset=100)
-    run_until_drained([start_window_query(spark, stream_records(spark, source, 1), paths)])
-    streamed = _counts(latest_results(spark, paths))
     recs = read_records(spark, source)
-    expected = _counts(format_results(window_stats(not_expired(dedup_in_window(valid_events(recs)), 60))))
-    assert streamed == expected
-    # 13:00 counts a, b and the late e; the copy a@20 is a duplicate, i and j arrive after 13:02 and expire
-    assert streamed["2026-09-09T13:00:00+00:00"] == 3
-    assert streamed["2026-09-09T13:01:00+00:00"] == 4
-    assert streamed["2026-09-09T13:02:00+00:00"] == 2
-    kept = read_sink(spark, paths, "kept")
-    assert kept.count() == kept.select("sensor_id", "window_start", "event_id").distinct().count() == 9
-    dups = read_sink(spark, paths, "duplicates").collect()
-    assert sorted((r["event_id"], r["offset"]) for r in dups) == [("a", 1), ("a", 101)]
+    valid = valid_events(recs)
+    in_time = valid.join(not_expired(valid.selectExpr("*", "date_trunc('minute', event_time) + interval 1 minute as window_end")).select("partition", "offset"), ["partition", "offset"])
+    kept = dedup_in_window(in_time)
+
+    def same(got, want):
+        want = want.select(got.columns)
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+    same(latest_results(spark, paths), format_results(window_stats(kept)))
+    same(kept_readings(spark, paths).drop("window_end"), kept)
+    same(discarded_copies(spark, paths), duplicate_copies(in_time))
+    outcomes = validate_records(recs)
+    for name, where in (("valid_events", "reason_code is null"), ("dead_letters", "reason_code is not null")):
+        same(read_sink(spark, paths, name).select("partition", "offset").distinct(), outcomes.where(where).select("partition", "offset"))
+    assert kept.where("event_id = 'late'").count() == 0 and kept.count() > 50 and discarded_copies(spark, paths).count() >= 16
+
+
+def test_kafka_options():
+    assert kafka_source_options("h:1", "t")["failOnDataLoss"] == "true"
+    assert kafka_sink_options("h:1", "t")["kafka.acks"] == "all"
+
+
+def test_cluster_without_shared_folder_is_refused():
+    class Context:
+        master = "spark://somewhere:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+        conf = {}
+
+    with pytest.raises(RuntimeError, match="shared folder"):
+        checkpoint_root(Session())

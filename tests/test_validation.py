@@ -16,19 +16,35 @@ def outcome(spark, values):
 
 
 def test_valid_event_is_typed(spark):
-    rows = valid_events(records_df(spark, [encode(event())])).collect()
-    assert len(rows) == 1
-    assert rows[0]["temperature_c"] == 25.0
-    assert rows[0]["sensor_id"] == "sensor-01"
-    assert rows[0]["event_time"].isoformat().startswith("2026-09-09T13:00:05")
+    row = valid_events(records_df(spark, [encode(event())])).collect()[0]
+    assert (row["sensor_id"], row["temperature_c"], row["humidity_pct"]) == ("fern-7", 18.5, 71.25)
+    assert row["event_time"].isoformat() == "2025-04-17T22:41:12"
 
 
-def test_basic_rejections(spark):
-    missing = {"event_id": "evt-1", "key": "sensor-01"}
-    bad_time = event(event_time="not a date", emitted_at="not a date")
-    mismatch = event(key="sensor-99")
-    values = [encode(missing), b"this is not json", encode(bad_time), encode(mismatch)]
-    assert outcome(spark, values) == ["missing_fields", "invalid_json", "bad_event_time", "key_mismatch"]
+def test_first_failed_check_names_the_outcome(spark):
+    # Each fault in turn is mended, so the next check in order must answer.
+    faults = [("schema_version", 9, "bad_schema_version"), ("key", "moss-2", "key_mismatch"), ("event_id", [], "bad_event_id"),
+              ("emitted_at", "dusk", "bad_emitted_at"), ("event_time", "noon", "bad_event_time"), ("payload", 3, "payload_not_object")]
+    values = [encode(event(**{name: bad for name, bad, _ in faults[: k + 1]})) for k in range(len(faults))]
+    assert outcome(spark, values) == [code for *_, code in faults]
+
+
+@pytest.mark.parametrize("trailing", [b"]", b',"\\u0000end"] junk', b',"x"]', b"\n{}", b", 1"])
+def test_text_after_the_value_is_an_error(spark, trailing):
+    assert outcome(spark, [encode(event()) + trailing]) == ["invalid_json"]
+
+
+def test_times_end_with_their_zone(spark):
+    assert outcome(spark, [encode(event(event_time="2025-04-17T22:41:12Z\n")), encode(event(emitted_at="2025-04-17T22:41:12+02:00\r"))]) == [
+        "bad_event_time", "bad_emitted_at"]
+
+
+def test_numbers_beyond_a_double_are_still_numbers(spark):
+    values = [encode(event()).replace(b'"9f-0001"', b"1e999"), encode(event()).replace(b'"fern-7"', b"-1e999"),
+              encode(event()).replace(b"18.5", b"1e999"), encode(event(event_id="Infinity"))]
+    rows = annotate_records(records_df(spark, values)).orderBy("offset").collect()
+    assert [r["reason_code"] for r in rows] == ["bad_event_id", "bad_key", None, None]
+    assert rows[2]["temperature_c"] == float("inf") and rows[3]["event_id"] == "Infinity"
 
 
 def test_missing_fields_are_sorted(spark):
@@ -51,11 +67,11 @@ def test_missing_fields_are_sorted(spark):
         (b"42", "not_object"),
         (encode(event(payload=None)), "payload_not_object"),
         (encode(event(payload="text")), "payload_not_object"),
-        (encode({**event(), "payload": {"sensor_id": "sensor-01", "temperature_c": 1, "humidity_pct": 2}}),
+        (encode({**event(), "payload": {"sensor_id": "fern-7", "temperature_c": 1, "humidity_pct": 2}}),
          "missing_payload_fields"),
         (encode(event(event_time=None)), "bad_event_time"),
         (encode(event(event_time=1757422805)), "bad_event_time"),
-        (encode(event(event_time="2026-09-09T13:00:05")), "bad_event_time"),
+        (encode(event(event_time="2025-04-17T22:41:12")), "bad_event_time"),
         (encode(event(emitted_at="yesterday")), "bad_emitted_at"),
         (encode(event(event_id="")), "bad_event_id"),
         (encode(event(event_id=7)), "bad_event_id"),
@@ -80,19 +96,17 @@ def test_reason_codes(spark, value, expected):
 @pytest.mark.parametrize(
     "value, temperature",
     [
-        (encode(event(payload_changes={"location": None})), 25.0),
-        (encode({**event(), "firmware": "1.2", "payload": {**event()["payload"], "unit": "C"}}), 25.0),
-        (encode(event(event_time="2026-09-09T10:00:05-03:00")), 25.0),
-        (encode(event(schema_version=1.0)), 25.0),
-        (encode(event(schema_version=True)), 25.0),
+        (encode(event(payload_changes={"location": None})), 18.5),
+        (encode({**event(), "firmware": "1.2", "payload": {**event()["payload"], "unit": "C"}}), 18.5),
+        (encode(event(event_time="2025-04-18T04:11:12+05:30")), 18.5),
+        (encode(event(schema_version=1.0)), 18.5),
+        (encode(event(schema_version=True)), 18.5),
         (encode(event(payload_changes={"temperature_c": "25.5"})), 25.5),
         (encode(event(payload_changes={"temperature_c": True})), 1.0),
         (encode(event(payload_changes={"temperature_c": -999})), -999.0),
         (encode(event(payload_changes={"temperature_c": " 1_0.5 "})), 10.5),
-        (encode(event()).replace(b"25.0", b"NaN"), float("nan")),
-        (b'{"event_id":"a","event_id":"evt-1","key":"sensor-01","event_time":"2026-09-09T13:00:05Z",'
-         b'"emitted_at":"2026-09-09T13:00:05Z","schema_version":1,"payload":{"sensor_id":"sensor-01",'
-         b'"location":null,"temperature_c":25,"humidity_pct":50}}', 25.0),
+        (encode(event()).replace(b"18.5", b"NaN"), float("nan")),
+        (encode(event()).replace(b'"payload"', b'"payload": "an earlier member of the same name", "payload"'), 18.5),
     ],
 )
 def test_valid_variants(spark, value, temperature):
@@ -103,8 +117,8 @@ def test_valid_variants(spark, value, temperature):
 
 
 def test_offset_time_is_converted_to_utc(spark):
-    rows = valid_events(records_df(spark, [encode(event(event_time="2026-09-09T10:00:05.250-03:00"))])).collect()
-    assert rows[0]["event_time"].strftime("%H:%M:%S.%f") == "13:00:05.250000"
+    rows = valid_events(records_df(spark, [encode(event(event_time="2025-04-17T15:11:12.250-07:30"))])).collect()
+    assert rows[0]["event_time"].strftime("%H:%M:%S.%f") == "22:41:12.250000"
 
 
 def test_nan_inside_strings_is_left_alone(spark):

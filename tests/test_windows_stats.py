@@ -1,4 +1,5 @@
 import math
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -9,7 +10,7 @@ from sensorwatch.operators.validation import valid_events
 from sensorwatch.operators.windows import classify_lateness, dedup_in_window, duplicate_copies, not_expired
 from sensorwatch.sources.topic import read_records
 
-T0 = datetime(2026, 9, 9, 13, 0, 0, tzinfo=timezone.utc)
+T0 = datetime(2025, 4, 17, 22, 41, 0, tzinfo=timezone.utc)
 
 
 def at(seconds):
@@ -39,35 +40,32 @@ def brute_force_windows(rows, size=60, lateness=None):
     return groups
 
 
-def test_duplicate_and_out_of_order_cases(spark):
-    dup = encode(event())
-    late_first = encode(event(event_id="b", key="sensor-02", event_time="2026-09-09T13:01:10Z",
-                              payload_changes={"sensor_id": "sensor-02", "temperature_c": 28.0}))
-    early_second = encode(event(event_id="c", key="sensor-02", event_time="2026-09-09T13:00:10Z",
-                                payload_changes={"sensor_id": "sensor-02", "temperature_c": 22.0}))
-    recs = record_rows(spark, [
-        (b"k", dup, 0, 0, at(5)), (b"k", dup, 0, 1, at(6)), (b"k", late_first, 0, 2, at(7)), (b"k", early_second, 0, 3, at(8)),
-    ])
-    out = format_results(window_stats(dedup_in_window(valid_events(recs)))).orderBy("sensor_id", "window_start").collect()
-    got = [(r["sensor_id"], r["window_start"], r["count"], r["avg_temperature_c"], r["max_temperature_c"]) for r in out]
-    assert got == [
-        ("sensor-01", "2026-09-09T13:00:00+00:00", 1, 25.0, 25.0),
-        ("sensor-02", "2026-09-09T13:00:00+00:00", 1, 22.0, 22.0),
-        ("sensor-02", "2026-09-09T13:01:00+00:00", 1, 28.0, 28.0),
-    ]
-    assert out[0]["window_end"] == "2026-09-09T13:01:00+00:00" and out[0]["schema_version"] == 1
+def test_shuffled_arrivals_and_copies_match_brute_force(spark):
+    rng = random.Random(8)
+    readings = [(f"plot-{rng.randrange(4)}", f"r{rng.randrange(30)}", rng.randrange(240), rng.randrange(-40, 400) / 10) for _ in range(150)]
+    deliveries = [r for r in readings for _ in range(rng.choice((1, 1, 1, 2, 3)))]
+    rng.shuffle(deliveries)
+    rows = [(sensor.encode(), encode(event(event_id=eid, key=sensor, event_time=at(t).isoformat(), payload_changes={"sensor_id": sensor, "temperature_c": c})),
+             k % 3, k, at(rng.randrange(500))) for k, (sensor, eid, t, c) in enumerate(deliveries)]
+    recs = record_rows(spark, rows)
+    expected = brute_force_windows(recs.collect())
+    got = window_stats(dedup_in_window(valid_events(recs))).collect()
+    found = {(r["sensor_id"], r["window_start"].replace(tzinfo=timezone.utc).timestamp()): (r["count"], r["max_temperature_c"]) for r in got}
+    assert found == {k: (len(v), max(e["temperature_c"] for e in v)) for k, v in expected.items()}
+    first = format_results(window_stats(dedup_in_window(valid_events(recs)))).orderBy("window_start").first()
+    assert (first["window_start"], first["window_end"]) == ("2025-04-17T22:41:00+00:00", "2025-04-17T22:42:00+00:00")
 
 
 def test_window_boundaries_and_first_copy_wins(spark):
     values = [
-        (event(event_id="a", event_time="2026-09-09T13:00:59.999Z"), 1),
-        (event(event_id="b", event_time="2026-09-09T13:01:00.000Z"), 2),
+        (event(event_id="a", event_time="2025-04-17T22:41:59.999Z"), 1),
+        (event(event_id="b", event_time="2025-04-17T22:42:00.000Z"), 2),
         (event(event_id="c", payload_changes={"temperature_c": 30.0}), 3),
         (event(event_id="c", payload_changes={"temperature_c": 99.0}), 4),
     ]
     recs = record_rows(spark, [(b"k", encode(v), 0, i, at(t)) for i, (v, t) in enumerate(values)])
     stats = window_stats(dedup_in_window(valid_events(recs))).orderBy("window_start").collect()
-    assert [(r["count"], r["max_temperature_c"]) for r in stats] == [(2, 30.0), (1, 25.0)]
+    assert [(r["count"], r["max_temperature_c"]) for r in stats] == [(2, 30.0), (1, 18.5)]
 
 
 def test_means_round_by_binary_value(spark):
@@ -109,7 +107,7 @@ def test_duplicates_and_kept_cover_distinct_valid_records(spark, odd_tables):
     recs = read_records(spark, f"{odd_tables}/sensor_records.parquet")
     valid = valid_events(recs)
     kept = dedup_in_window(valid)
-    dups = duplicate_copies(valid, kept)
+    dups = duplicate_copies(valid)
     assert kept.count() + dups.count() == valid.count()
     assert dups.select("partition", "offset").distinct().count() == dups.count()
 
