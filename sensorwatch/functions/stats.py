@@ -63,11 +63,3 @@ def finish_summary() -> list[Column]:
             "avg_humidity_pct"
         ),
     ]
-
-
-def rounded_mean(column: str) -> Column:
-    """Aggregate: exact mean of ``column`` rounded to two decimals (null for no rows)."""
-    x = F.col(column)
-    dec = x.try_cast(MEASURE_DECIMAL)
-    inexact = F.max(F.when(dec.isNull() & x.isNotNull(), F.lit(True)).otherwise(F.lit(False)))
-    return round_binary_half_even(exact_mean(F.try_sum(dec), F.sum(x), F.count(x), inexact))

@@ -19,9 +19,15 @@ from .ordering import number_rows
 from .validation import distinct_records, parse_values
 
 
-def encode_results(results: DataFrame) -> DataFrame:
-    """(record_key, value) text of each eight-field result row; nulls are written as JSON null."""
+def _result_json() -> Column:
+    """The eight fields as JSON: nulls are written, NaN and infinities stand bare, as the decoder reads them."""
     value = F.to_json(F.struct(*[F.col(c) for c in RESULT_FIELDS]), {"ignoreNullFields": "false"})
+    return F.regexp_replace(value, '("(?:avg|max)_[a-z_]+":)"(NaN|-?Infinity)"', "$1$2")
+
+
+def encode_results(results: DataFrame) -> DataFrame:
+    """(record_key, value) text of each eight-field result row."""
+    value = _result_json()
     return results.select(
         F.concat_ws("|", F.col("sensor_id"), F.col("window_start")).alias("record_key"),
         value.alias("value"),
@@ -30,7 +36,7 @@ def encode_results(results: DataFrame) -> DataFrame:
 
 def with_encoding(results: DataFrame) -> DataFrame:
     """Result rows with their record_key and JSON value text added in front."""
-    value = F.to_json(F.struct(*[F.col(c) for c in RESULT_FIELDS]), {"ignoreNullFields": "false"})
+    value = _result_json()
     key = F.concat_ws("|", F.col("sensor_id"), F.col("window_start"))
     return results.select(key.alias("record_key"), value.alias("value"), *results.columns)
 

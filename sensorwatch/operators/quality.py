@@ -281,3 +281,35 @@ def reject_examples(rejected: DataFrame, per_reason: int = 3) -> DataFrame:
         "reason_code", F.col("rank").cast("int").alias("rank"), "partition", "offset", "timestamp",
         F.make_valid_utf8(F.col("raw").cast("string")).alias("raw_text"),
     )
+
+
+def silent_sensors(records: DataFrame, kept: DataFrame, threshold: float) -> DataFrame:
+    """(sensor_id, last_arrival, silent_seconds): sensors whose newest kept reading lies over ``threshold`` seconds behind the topic.
+
+    The topic's newest arrival counts every record, rejected ones too; exactly
+    ``threshold`` seconds is not yet silent.
+    """
+    newest = records.agg(F.max("timestamp").alias("_newest")).withColumn("_one", F.lit(1))
+    last = kept.groupBy("sensor_id").agg(F.max("record_timestamp").alias("last_arrival"))
+    found = last.withColumn("_one", F.lit(1)).join(F.broadcast(newest), "_one").withColumn("silent_seconds", seconds_between(F.col("_newest"), F.col("last_arrival")))
+    return found.where(F.col("silent_seconds") > threshold).drop("_newest", "_one")
+
+
+def temperature_jumps(kept: DataFrame, limit: float) -> DataFrame:
+    """Readings whose temperature differs by more than ``limit`` from the sensor's reading before.
+
+    Neighbours are found within each hour of a sensor; an hour's first reading
+    is compared with the last one of the sensor's hour before it.  So a sensor
+    with very many readings is spread over many tasks.
+    """
+    finite = kept.where(F.abs("temperature_c") < float("inf")).withColumn("_hour", F.date_trunc("hour", "event_time"))
+    place = F.struct("event_time", "record_timestamp", "partition", "offset")
+    reading = F.struct("event_time", "temperature_c")
+    hours = finite.groupBy("sensor_id", "_hour").agg(F.max_by(reading, place).alias("_last"))
+    hours = hours.select("sensor_id", "_hour", F.lag("_last").over(Window.partitionBy("sensor_id").orderBy("_hour")).alias("_earlier"))
+    within = Window.partitionBy("sensor_id", "_hour").orderBy(place)
+    found = finite.withColumn("_before", F.lag(reading).over(within)).join(hours, ["sensor_id", "_hour"])
+    found = found.withColumn("_before", F.coalesce("_before", "_earlier"))
+    found = found.withColumn("change_c", F.col("temperature_c") - F.col("_before.temperature_c")).where(F.abs("change_c") > limit)
+    return found.select("partition", "offset", "sensor_id", "event_time", "temperature_c", F.col("_before.event_time").alias("previous_event_time"),
+                        F.col("_before.temperature_c").alias("previous_temperature_c"), "change_c")

@@ -91,9 +91,19 @@ def merge_partials(partials: DataFrame, keys=("sensor_id", "window_start"), work
     )
 
 
-def merge_summaries(summaries: DataFrame, keys=("sensor_id", "window_start")) -> DataFrame:
-    """Merge rows made by ``window_summaries`` (for example per micro-batch) and finish them."""
-    return summaries.groupBy(*keys).agg(*merge_summary_aggregates()).select(*keys, *finish_summary())
+def location_stats(kept: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
+    """Per (location, window_start): statistics over all sensors there, and the lowest and highest mean of one sensor.
+
+    Readings are summarized per sensor first; those summaries then merge into
+    the location's.  Readings without a location form one row per window.
+    """
+    per_sensor = window_summaries(kept, ("location", "window_start", "sensor_id"))
+    mean = next(c for c, name in zip(finish_summary(), STAT_COLUMNS, strict=True) if name == "avg_temperature_c")
+    merged = per_sensor.withColumn("_mean", mean).groupBy("location", "window_start").agg(
+        *merge_summary_aggregates(), F.count(F.lit(1)).alias("sensors"), F.min("_mean").alias("lowest_sensor_avg_c"),
+        F.max("_mean").alias("highest_sensor_avg_c"))
+    return merged.select("location", "window_start", plus_seconds(F.col("window_start"), size).alias("window_end"), "sensors",
+                         *finish_summary(), "lowest_sensor_avg_c", "highest_sensor_avg_c")
 
 
 def _summary_parts(x_t, x_h):

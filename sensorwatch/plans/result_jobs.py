@@ -178,6 +178,7 @@ def batch_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.read(spark, "dead_letters")
 
 
-def stream_equivalent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_jobs.stream_equivalent_results(spark, tables_dir)
-
+def publish_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job's results as published on the output topic, read back as its consumers see them."""
+    out = run_job(spark, tables_dir, "publish_window_stats")
+    return changelog.consume_results(out.read(spark, "changelog")).drop("is_tombstone")

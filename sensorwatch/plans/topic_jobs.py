@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, sketches
 from ..operators.ordering import first_n, number_rows
-from ..operators.stats import format_results, running_window_stats, window_stats, partial_summaries
+from ..operators.stats import format_results, location_stats, running_window_stats, window_stats, partial_summaries
 from ..operators.validation import (
     annotate_records,
     coerce_measures,
@@ -265,15 +265,6 @@ def accumulating_updates(spark: SparkSession, tables_dir: str, lateness: int = A
     )
 
 
-def stream_equivalent_results(spark: SparkSession, tables_dir: str, lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
-    """Batch statement of what the streaming job publishes once drained: expired readings left out."""
-    kept = not_expired(kept_readings(spark, tables_dir), lateness)
-    return format_results(window_stats(kept))
-
-
-# ---- approximate summaries -----------------------------------------------------------------
-
-
 def lateness_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor: approximate 50th/95th/99th percentile of arrival delay."""
     return sketches.lateness_quantiles(kept_readings(spark, tables_dir))
@@ -312,3 +303,21 @@ def partition_records_by_sensor(spark: SparkSession, tables_dir: str, n: int = 3
     bucketed = recs.withColumn("bucket", bucket)
     numbered = number_rows(bucketed, ["bucket"], ["timestamp", "partition", "offset"], out="seq")
     return numbered.select("partition", "offset", "key", "bucket", "seq")
+
+
+# ---- comparing sensors ---------------------------------------------------------------------
+
+
+def window_stats_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and minute: statistics over its sensors' kept readings, and how far the sensors' means lie apart."""
+    return location_stats(kept_readings(spark, tables_dir))
+
+
+def sensor_silence_alerts(spark: SparkSession, tables_dir: str, threshold: float = 300) -> DataFrame:
+    """Sensors without a kept reading in the last ``threshold`` seconds of the topic."""
+    return quality.silent_sensors(records(spark, tables_dir), kept_readings(spark, tables_dir), threshold)
+
+
+def temperature_jumps(spark: SparkSession, tables_dir: str, limit: float = 10) -> DataFrame:
+    """Changes of more than ``limit`` degrees between a sensor's consecutive readings."""
+    return quality.temperature_jumps(kept_readings(spark, tables_dir), limit)

@@ -1,4 +1,5 @@
 import json
+import math
 
 from pyspark.sql import functions as F
 
@@ -67,7 +68,9 @@ def test_published_results_are_read_back_and_replaced_by_later_ones(spark, tmp_p
     consumed = consume_results(recs)
     assert consumed.count() == 8
     assert {(r["record_key"], r["count"]) for r in consumed.collect()} == {(f"{r[0]}|{r[1]}", r[3]) for r in first + second}
-    current = {r["record_key"]: r["count"] for r in current_results(compact(recs)).collect()}
+    rows = current_results(compact(recs)).collect()
+    assert sum(math.isnan(r["avg_temperature_c"]) for r in rows) == 2 and {r["avg_humidity_pct"] for r in rows} == {99.5, None}
+    current = {r["record_key"]: r["count"] for r in rows}
     assert current == {f"{r[0]}|{r[1]}": r[3] for r in first[2:] + second}
 
 
