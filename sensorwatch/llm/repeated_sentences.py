@@ -1,7 +1,8 @@
 """Removal of passages that repeat across or within documents, by spans of consecutive sentences.
 
 From every sentence on, the shortest span of two or more sentences with at
-least twelve words is hashed.  Spans found more than once anywhere keep their
+least twenty words is hashed.  Long sentences are cut into parts where their
+own words say so, so a passage set into the middle of one is cut as elsewhere.  Spans found more than once anywhere keep their
 first occurrence, by document id and place; sentences that any later
 occurrence covers are removed.
 """
@@ -9,6 +10,7 @@ occurrence covers are removed.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import xxhash
@@ -19,15 +21,32 @@ from pyspark.sql.types import StructType
 from .tables import map_rows
 
 MIN_SENTENCES = 2
-MIN_WORDS = 12
+MIN_WORDS = 20
+# Sentences with more words are cut, after about every sixth word and at the latest after so many.
+LONG_SENTENCE = 16
 
 # A sentence goes up to its closing marks or line end and takes the white space after them.
 _SENTENCE = re.compile(r"[^.!?\n]*+(?:[.!?]++|\n|\Z)\s*+")
 
 
+_WORD = re.compile(r"\s*+\S++\s*+")
+
+
+def _parts(sentence: str) -> list[str]:
+    words = _WORD.findall(sentence)
+    if len(words) <= LONG_SENTENCE:
+        return [sentence]
+    parts, start = [], 0
+    for k, word in enumerate(words, 1):
+        if k - start == LONG_SENTENCE or k == len(words) or zlib.crc32(word.strip().encode()) % 6 == 0:
+            parts.append("".join(words[start:k]))
+            start = k
+    return parts
+
+
 def sentences(text: str | None) -> list[str]:
-    """The text cut into sentences; joined, they give the text again."""
-    return [s for s in _SENTENCE.findall(text or "") if s]
+    """The text cut into sentences, long ones into parts; joined, they give the text again."""
+    return [p for s in _SENTENCE.findall(text or "") if s for p in _parts(s)]
 
 
 def sentence_spans(parts: list[str], min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
