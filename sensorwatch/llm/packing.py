@@ -25,6 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 4096
 ISLANDS = 2
+ISLANDS_PER_TASK = 8
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
@@ -129,7 +130,8 @@ def evolve(lengths: list[int], capacity: int, seeds: list[list[list[int]]], rand
     return max(pool, key=score)
 
 
-def _evolved(state: DataFrame, epoch: int, capacity: int) -> DataFrame:
+def _evolved(state: DataFrame, epoch: int, capacity: int, tasks: int) -> DataFrame:
+    """One epoch on every island.  The rows are small and the work on them is not, so the number of tasks is given."""
     def run(rows: dict[str, list]) -> dict[str, list]:
         out = []
         for group, island, lengths, seeds in zip(rows["group"], rows["island"], rows["lengths"], rows["seeds"], strict=True):
@@ -147,7 +149,7 @@ def _evolved(state: DataFrame, epoch: int, capacity: int) -> DataFrame:
         return {"group": rows["group"], "island": rows["island"], "best": [x[0] for x in out],
                 "n_bins": [x[1] for x in out], "fitness": [x[2] for x in out]}
 
-    return map_rows(state.select("group", "island", "lengths", "seeds"), run,
+    return map_rows(state.select("group", "island", "lengths", "seeds").repartition(tasks, "group", "island"), run,
                     "group long, island int, best array<int>, n_bins int, fitness double", chunk_rows=4)
 
 
@@ -163,12 +165,13 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
     items = saved(dealt.groupBy("group").agg(F.sort_array(F.collect_list("item"), asc=False).alias("items")))
     lengths: Column = F.transform("items", lambda x: x["_n"])
     islands = items.select("group", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), lengths.alias("lengths"))
-    state = islands.withColumn("seeds", F.array().cast("array<array<int>>")).repartition("group", "island")
-    best = saved(_evolved(state, 0, capacity))
+    state = islands.withColumn("seeds", F.array().cast("array<array<int>>"))
+    tasks = -(-groups * ISLANDS // ISLANDS_PER_TASK)
+    best = saved(_evolved(state, 0, capacity, tasks))
     for epoch in range(1, EPOCHS):
         migrated = best.select("group", F.expr(f"(island + 1) % {ISLANDS}").cast("int").alias("island"), F.col("best").alias("elite"))
         seeds = best.join(migrated, ["group", "island"]).select("group", "island", F.array("best", "elite").alias("seeds"))
-        best = saved(_evolved(islands.join(seeds, ["group", "island"]), epoch, capacity))
+        best = saved(_evolved(islands.join(seeds, ["group", "island"]), epoch, capacity, tasks))
     won = best.groupBy("group").agg(F.max_by("best", F.struct(-F.col("n_bins"), "fitness", "island")).alias("best"))
     placed = items.join(won, "group").select("group", F.explode(F.arrays_zip("items", "best")).alias("_x"))
     placed = placed.select((F.col("group") * (1 << 32) + F.col("_x.best")).alias("sequence_id"), F.col("_x.items").alias("_item"))
