@@ -10,7 +10,7 @@ occurrence covers are removed.
 from __future__ import annotations
 
 import re
-import zlib
+from zlib import crc32
 
 import numpy as np
 import xxhash
@@ -33,14 +33,15 @@ _WORD = re.compile(r"\s*+\S++\s*+")
 
 
 def _parts(sentence: str) -> list[str]:
-    words = _WORD.findall(sentence)
-    if len(words) <= LONG_SENTENCE:
+    if len(sentence.split(None, LONG_SENTENCE)) <= LONG_SENTENCE:
         return [sentence]
-    parts, start = [], 0
-    for k, word in enumerate(words, 1):
-        if k - start == LONG_SENTENCE or k == len(words) or zlib.crc32(word.strip().encode()) % 6 == 0:
-            parts.append("".join(words[start:k]))
-            start = k
+    words, parts, start = _WORD.findall(sentence), [], 0
+    cuts = [k for k, word in enumerate(words, 1) if crc32(word.strip().encode()) % 6 == 0]
+    for cut in (*cuts, len(words)):
+        while start < cut:
+            end = min(start + LONG_SENTENCE, cut)
+            parts.append("".join(words[start:end]))
+            start = end
     return parts
 
 
@@ -55,13 +56,17 @@ def sentence_spans(parts: list[str], min_sentences: int = MIN_SENTENCES, min_wor
     Case and the kind of white space make no difference.  Pieces without a
     word belong to no span of their own but may lie inside one.
     """
-    words = [p.lower().split() for p in parts]
+    words = [" ".join(p.lower().split()).encode() for p in parts]
     full = [i for i, w in enumerate(words) if w]
-    joined = [" ".join(words[i]) for i in full]
-    total = np.concatenate([[0], np.cumsum([len(words[i]) for i in full])]) if full else np.zeros(1, int)
+    words = [words[i] for i in full]
+    joined = b" ".join(words)
+    total = np.cumsum([0, *(w.count(b" ") + 1 for w in words)])
+    places = np.cumsum([0, *(len(w) + 1 for w in words)])
     ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), np.arange(len(full)) + min_sentences)
-    return [(xxhash.xxh64_intdigest(" ".join(joined[i:j]).encode()) - (1 << 63), full[i], full[j - 1])
-            for i, j in enumerate(ends.tolist()) if j <= len(full)]
+    ends = ends[ends <= len(full)]
+    digest = xxhash.xxh64_intdigest
+    return [(digest(joined[a:b]) - (1 << 63), full[i], full[j - 1])
+            for i, (a, b, j) in enumerate(zip(places.tolist(), (places[ends] - 1).tolist(), ends.tolist(), strict=False))]
 
 
 def spans(docs: DataFrame) -> DataFrame:
