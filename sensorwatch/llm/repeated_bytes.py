@@ -142,8 +142,12 @@ def without_repeated_bytes(docs: DataFrame, threshold: int = THRESHOLD) -> DataF
     maximal removed runs.  A null text counts as empty.  ``doc_id`` must be
     unique; rows without one are returned whole and not compared.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = repeated_windows(docs.where("doc_id is not null"), threshold).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    # The texts are joined twice.  Without renamed columns both joins have the same input, which Spark then shuffles once.
+    found = dict(docs.dtypes)
+    docs = docs.select(*[c if found[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in (("doc_id", "bigint"), ("text", "string"))])
+    named = docs.where("doc_id is not null")
+    runs = repeated_windows(named, threshold).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    marked = named.join(runs, "doc_id", "left").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
 
     def cut(rows: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept")}
@@ -160,4 +164,4 @@ def without_repeated_bytes(docs: DataFrame, threshold: int = THRESHOLD) -> DataF
                 out[k].append(v)
         return {"doc_id": rows["doc_id"]} | out
 
-    return map_rows(docs.join(runs, "doc_id", "left"), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_rows(marked, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
