@@ -6,7 +6,7 @@ large corpus at every doubling moves the corpus many times.  So the doubling
 begins at sampled positions, and a position leaves as soon as its rank is
 unique:
 
-1. In each window of ``threshold`` bytes the 24-byte string with the smallest
+1. In each window of ``threshold`` bytes the 100-byte string with the smallest
    hash is its anchor.  Equal windows have equal anchors, so windows whose
    anchor string occurs once are unique.  Consecutive windows with the same
    anchor form a segment, and equal segments repeat as a whole.
@@ -15,7 +15,7 @@ unique:
    its first half's rank and that of the half after it; Spark sorts the pairs,
    and windows whose pair occurs again repeat.
 
-Ranks are 64-bit hashes, so equal strings always have equal ranks.
+Ranks are hashes, so equal strings always have equal ranks; a pair has 96 bits.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from .tables import map_rows, saved
 
 THRESHOLD = 200
-ANCHOR = 24
+# Long enough that few phrases are as long by chance; windows that share one are compared further.
+ANCHOR = 100
 # Windows of a text that are looked at together; positions inside them take 20 bits.
 BLOCK = 1 << 19
 
@@ -127,9 +128,9 @@ def repeated_windows(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
                 hashes = string_hashes(np.frombuffer(row["text"].encode(), np.uint8), half).view(np.int64)
                 at = np.concatenate([np.arange(p["first"], p["first"] + p["windows"]) for p in row["parts"]])
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    hashes[at], hashes[at + threshold - half], np.full(len(at), row["doc_id"]), at.astype(np.int32))], ["head", "tail", "doc_id", "first"])
+                    hashes[at], (hashes[at + threshold - half] >> 32).astype(np.int32), np.full(len(at), row["doc_id"]), at.astype(np.int32))], ["head", "tail", "doc_id", "first"])
 
-    sorted_pairs = parts.mapInArrow(pairs, "head long, tail long, doc_id long, first int").repartition("head", "tail").sortWithinPartitions("head", "tail")
+    sorted_pairs = parts.mapInArrow(pairs, "head long, tail int, doc_id long, first int").repartition("head", "tail").sortWithinPartitions("head", "tail")
     single = sorted_pairs.mapInArrow(_repeats, "doc_id long, first int").withColumn("windows", F.lit(1))
     whole = found.where("whole").select(F.explode("places").alias("p"), "windows").select("p.doc_id", "p.first", "windows")
     return whole.unionByName(single)
