@@ -1,7 +1,9 @@
 """Removal of passages that repeat across or within documents, by spans of consecutive sentences.
 
 From every sentence on, the shortest span of two or more sentences with at
-least twenty words is hashed.  Long sentences are cut into parts where their
+least twenty words is hashed, and so is the shortest that ends with it.
+Together they cover all of every longer passage that repeats, whatever the
+length of its last sentences.  Long sentences are cut into parts where their
 own words say so, so a passage set into the middle of one is cut as elsewhere.  Spans found more than once anywhere keep their
 first occurrence, by document id and place; sentences that any later
 occurrence covers are removed.
@@ -10,11 +12,12 @@ occurrence covers are removed.
 from __future__ import annotations
 
 import re
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,40 +54,49 @@ def sentences(text: str | None) -> list[str]:
 
 
 def sentence_spans(parts: list[str], min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
-    """(hash, first, last): the span that begins at each sentence, if the text is long enough for it.
+    """(hash, first, last): the shortest spans that begin at or end with each sentence, where the text is long enough; each once.
 
     Case and the kind of white space make no difference.  Pieces without a
-    word belong to no span of their own but may lie inside one.
+    word belong to no span of their own but may lie inside one; one that
+    begins the text goes with what follows it.
     """
     words = [" ".join(p.lower().split()).encode() for p in parts]
     full = [i for i, w in enumerate(words) if w]
     words = [words[i] for i in full]
     joined = b" ".join(words)
     total = np.cumsum([0, *(w.count(b" ") + 1 for w in words)])
-    places = np.cumsum([0, *(len(w) + 1 for w in words)])
+    places = np.cumsum([0, *(len(w) + 1 for w in words)]).tolist()
     ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), np.arange(len(full)) + min_sentences)
-    ends = ends[ends <= len(full)]
+    starts = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, np.arange(len(full)) + 1 - min_sentences)
+    found = {(i, j) for i, j in enumerate(ends.tolist()) if j <= len(full)} | {(i, j) for j, i in enumerate(starts.tolist(), 1) if i >= 0}
     digest = xxhash.xxh64_intdigest
-    return [(digest(joined[a:b]) - (1 << 63), full[i], full[j - 1])
-            for i, (a, b, j) in enumerate(zip(places.tolist(), (places[ends] - 1).tolist(), ends.tolist(), strict=False))]
+    return [(digest(joined[places[i]:places[j] - 1]) - (1 << 63), full[i] if i else 0, full[j - 1]) for i, j in sorted(found)]
 
 
 def spans(docs: DataFrame) -> DataFrame:
-    """(span, doc_id, first, last): every hashed span of every document with an id."""
+    """(known, span, doc_id, first, last): every hashed span of every document with an id.
+
+    Of equal spans in texts that are read together, all but the first are
+    ``known`` to repeat and need no comparison.  Their ``span`` is the doc_id,
+    so that the places of a very common span don't all come together.
+    """
     def of(rows: dict[str, list]) -> dict[str, list]:
-        found = [(h, d, a, b) for d, t in zip(rows["doc_id"], rows["text"], strict=True) for h, a, b in sentence_spans(sentences(t))]
-        return dict(zip(("span", "doc_id", "first", "last"), zip(*found, strict=True), strict=True)) if found else {
-            k: [] for k in ("span", "doc_id", "first", "last")}
+        found = [(d, a, b, h) for d, t in sorted(zip(rows["doc_id"], rows["text"], strict=True), key=itemgetter(0))
+                 for h, a, b in sentence_spans(sentences(t))]
+        found.sort(key=itemgetter(0, 1))
+        owner: dict[int, tuple[int, int]] = {}
+        known = [owner.setdefault(h, (d, a)) != (d, a) for d, a, _, h in found]
+        return {"known": known, "span": [x[0] if k else x[3] for k, x in zip(known, found, strict=True)],
+                "doc_id": [x[0] for x in found], "first": [x[1] for x in found], "last": [x[2] for x in found]}
 
-    return map_rows(docs.select("doc_id", "text").where("doc_id is not null"), of, "span long, doc_id long, first int, last int")
+    return map_rows(docs.select("doc_id", "text").where("doc_id is not null"), of,
+                    "known boolean, span long, doc_id long, first int, last int", 1024)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, marks): for documents that repeat an earlier span, the (first, last) sentences of those spans."""
-    found = spans(docs)
-    first = found.groupBy("span").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("doc_id", "first")).alias("_owner"))
-    first = first.where("_n > 1").select("span", "_owner")
-    later = found.join(first, "span").where(F.struct("doc_id", "first") != F.col("_owner"))
+    place = F.rank().over(Window.partitionBy("known", "span").orderBy("doc_id", "first"))
+    later = spans(docs).withColumn("_place", place).where("known or _place > 1")
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("marks"))
 
 

@@ -162,6 +162,26 @@ def test_repeated_passages_keep_their_first_occurrence(spark, rows):
         assert "".join(repeated_sentences.sentences(text)) == (text or "")
 
 
+def test_repeated_passages_go_to_their_last_short_sentence(spark):
+    # Sentences of these numbers of words, made up for the test; the last three are too short for a span of their own.
+    words = iter(prose(10, 400).replace(".", "").split())
+    text = " ".join(" ".join(next(words) for _ in range(n)) + "." for n in (12, 15, 4, 10, 4))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"Before it. {text} After it."), (4, "\n" + text)], SCHEMA).repartition(3)
+    got = {r["doc_id"]: r["text"] for r in repeated_sentences.without_repeats(docs).collect()}
+    assert got == {1: text, 2: "", 3: "Before it. After it.", 4: ""}
+
+
+def test_repeated_runs_of_sentences_are_covered_whole():
+    random = np.random.default_rng(11)
+    for _ in range(200):
+        sizes = random.integers(1, 15, 12).tolist()
+        found = repeated_sentences.sentence_spans(["la " * n for n in sizes])
+        assert len(found) == len({x[1:] for x in found})
+        for i, j in combinations(range(13), 2):
+            inside = {k for _, a, b in found if i <= a and b < j for k in range(a, b + 1)}
+            assert inside == (set(range(i, j)) if j - i > 1 and sum(sizes[i:j]) >= 20 else set())
+
+
 def test_packed_documents_hold_every_token_once(docs, rows, no_docs):
     from tokenizers import Tokenizer
 
