@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .sequence_tagger import Tagger, character_codes
-from .tables import from_row, map_rows, with_row
+from .tables import from_row, map_rows, saved, with_row
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
 WINDOW = 64
 STRIDE = WINDOW // 2
-# About how many documents the tagger learns from at most.
-TRAINING_DOCUMENTS = 3_000
+# How many different texts with personal data the tagger learns from at most, and how many without.
+TRAINING_TEXTS = 3_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -113,16 +113,30 @@ def training_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(windows).reshape(-1, WINDOW), np.array(tags).reshape(-1, WINDOW)
 
 
-def train_tagger(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Tagger | None:
-    """A tagger fitted on about ``documents`` documents, picked by a hash of their text; None if they hold no personal data."""
-    share = min(1.0, documents / max(1, docs.count()))
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < round(share * (1 << 20))).where(F.col("text").rlike("[0-9@]"))
+def training_texts(docs: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
+    """(text): up to ``texts`` different texts in which the patterns find something, and as many others with a digit or an @.
+
+    All texts are searched, so rare personal data is found too.  Those with the
+    smallest hashes are picked; copies of a text count once.
+    """
+    hashed = docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("hash"))
+    search = lambda rows: {"hash": rows["hash"], "found": [bool(pattern_spans(t)) for t in rows["text"]]}
+    seen = saved(map_rows(hashed, search, "hash long, found boolean").distinct())
+    picked = [(r["hash"],) for found in (True, False) for r in seen.where(F.col("found") == found).orderBy("hash").limit(texts).collect()]
+    chosen = hashed.join(F.broadcast(docs.sparkSession.createDataFrame(picked, "hash long")), "hash", "left_semi")
+    once = map_rows(chosen, lambda rows: {"text": list(dict.fromkeys(rows["text"]))}, "text string", 4096)
+    return once.distinct()
+
+
+def train_tagger(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Tagger | None:
+    """A tagger fitted on up to ``texts`` texts with personal data and as many without; None if there is no personal data."""
+    picked = training_texts(docs, texts)
 
     def learn(rows: dict[str, list]) -> dict[str, list]:
-        windows, tags = training_windows([t for t in rows["text"] if t])
+        windows, tags = training_windows(rows["text"])
         return {"codes": windows.tolist(), "tags": tags.tolist()}
 
-    rows = sorted(map_rows(picked.select("text"), learn, "codes array<int>, tags array<int>").collect())
+    rows = sorted(map_rows(picked, learn, "codes array<int>, tags array<int>").collect())
     windows, tags = np.array([r["codes"] for r in rows]), np.array([r["tags"] for r in rows])
     if not len(rows) or not tags.any():
         return None

@@ -283,6 +283,16 @@ def test_tagger_adds_numbers_without_country_code(spark):
     assert personal_data.train_tagger(docs.where("doc_id > 5000")) is None
 
 
+def test_tagger_learns_from_rare_personal_data_and_counts_copies_once(spark):
+    # Numbers made up for the test: one text in a thousand has any, and a third of the rows are copies of one text.
+    rows = [(k, f"{prose(k, 6)} {k} ridge") for k in range(4000)] + [(k, "call +1 (456) 555-2186 now") for k in range(4000, 6000)]
+    rows += [(k, f"{prose(k, 6)} +1 (456) 555-{k} {prose(k + 1, 6)}") for k in range(6000, 6006)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    texts = [r["text"] for r in personal_data.training_texts(docs, 50).collect()]
+    assert len(texts) == len(set(texts)) == 57 and {t for _, t in rows[4000:]} <= set(texts)
+    assert personal_data.train_tagger(docs, 50) is not None
+
+
 def test_token_ids_round_trip(docs, rows, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
