@@ -6,7 +6,9 @@ hash.  Each group is packed by a grouping genetic algorithm on several
 islands: a crossover takes whole well-filled sequences from one parent, drops
 the other parent's sequences that share documents with them, and puts the
 displaced documents back where they fit best.  Between epochs each island
-passes its best packing to the next one.
+passes its best packing to the next one.  Then the least-filled sequences of
+many groups are packed again together, until one group is left, so that the
+room left at the end of each group is filled too.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from .tables import map_rows, saved
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 4096
+# So many groups give so many of their least-filled sequences to one group of the next round.
+JOINED_GROUPS = 32
+LOOSE_SEQUENCES = 2
 ISLANDS = 2
 ISLANDS_PER_TASK = 8
 EPOCHS = 2
@@ -112,9 +117,9 @@ def crossover(a: list[list[int]], b: list[list[int]], lengths: list[int], capaci
 
 
 def evolve(lengths: list[int], capacity: int, seeds: list[list[list[int]]], random: np.random.Generator) -> list[list[int]]:
-    """The best packing after some generations, beginning with ``seeds`` and packings with shuffled beginnings."""
+    """The best packing after some generations, beginning with ``seeds``, best fit unless there are several, and packings with shuffled beginnings."""
     n, least = len(lengths), -(-sum(lengths) // capacity)
-    pool = [*seeds, *([] if seeds else [put_best_fit([], list(range(n)), lengths, capacity)])]
+    pool = [*seeds, *([] if len(seeds) > 1 else [put_best_fit([], list(range(n)), lengths, capacity)])]
     score = lambda x: (-len(x), fitness(x, lengths, capacity))
     if min(map(len, pool)) > least:
         while len(pool) < POPULATION:
@@ -131,7 +136,7 @@ def evolve(lengths: list[int], capacity: int, seeds: list[list[list[int]]], rand
 
 
 def _evolved(state: DataFrame, epoch: int, capacity: int, tasks: int) -> DataFrame:
-    """One epoch on every island.  The rows are small and the work on them is not, so the number of tasks is given."""
+    """One epoch on every island; the sequences are numbered from the least filled on.  The rows are small and the work on them is not, so the number of tasks is given."""
     def run(rows: dict[str, list]) -> dict[str, list]:
         out = []
         for group, island, lengths, seeds in zip(rows["group"], rows["island"], rows["lengths"], rows["seeds"], strict=True):
@@ -140,10 +145,10 @@ def _evolved(state: DataFrame, epoch: int, capacity: int, tasks: int) -> DataFra
                 bins: list[list[int]] = [[] for _ in range(max(numbers) + 1)]
                 for item, k in enumerate(numbers):
                     bins[k].append(item)
-                started.append(bins)
+                started.append([b for b in bins if b])
             best = evolve(lengths, capacity, started, np.random.default_rng([epoch, island, group]))
             numbers = np.zeros(len(lengths), int)
-            for k, b in enumerate(best):
+            for k, b in enumerate(sorted(best, key=lambda b: sum(lengths[i] for i in b))):
                 numbers[b] = k
             out.append((numbers.tolist(), len(best), fitness(best, lengths, capacity)))
         return {"group": rows["group"], "island": rows["island"], "best": [x[0] for x in out],
@@ -153,19 +158,13 @@ def _evolved(state: DataFrame, epoch: int, capacity: int, tasks: int) -> DataFra
                     "group long, island int, best array<int>, n_bins int, fitness double", chunk_rows=4)
 
 
-def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``: which sequence holds each piece, and where in it.
-
-    No piece may be longer than ``capacity``.  The pieces of a sequence lie
-    gapless from offset 0.  Columns must not be named sequence_id or offset.
-    """
-    names = pieces.columns
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    dealt = pieces.select(F.pmod(F.xxhash64(*names), F.lit(groups)).alias("group"), F.struct(F.col(length).cast("int").alias("_n"), *names).alias("item"))
-    items = saved(dealt.groupBy("group").agg(F.sort_array(F.collect_list("item"), asc=False).alias("items")))
-    lengths: Column = F.transform("items", lambda x: x["_n"])
-    islands = items.select("group", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), lengths.alias("lengths"))
-    state = islands.withColumn("seeds", F.array().cast("array<array<int>>"))
+def _packed_groups(dealt: DataFrame, groups: int, capacity: int) -> DataFrame:
+    """(group, number, item): the sequence of its group in which each item lies; from (group, item, before), ``before`` its sequence so far or null."""
+    items = saved(dealt.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("item", "before")), asc=False).alias("items")))
+    lengths: Column = F.transform("items", lambda x: x["item"]["_n"])
+    before = F.transform("items", lambda x: x["before"])
+    islands = items.select("group", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), lengths.alias("lengths"), before.alias("before"))
+    state = islands.withColumn("seeds", F.when(F.col("before")[0].isNull(), F.array().cast("array<array<int>>")).otherwise(F.array("before")))
     tasks = -(-groups * ISLANDS // ISLANDS_PER_TASK)
     best = saved(_evolved(state, 0, capacity, tasks))
     for epoch in range(1, EPOCHS):
@@ -174,7 +173,31 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
         best = saved(_evolved(islands.join(seeds, ["group", "island"]), epoch, capacity, tasks))
     won = best.groupBy("group").agg(F.max_by("best", F.struct(-F.col("n_bins"), "fitness", "island")).alias("best"))
     placed = items.join(won, "group").select("group", F.explode(F.arrays_zip("items", "best")).alias("_x"))
-    placed = placed.select((F.col("group") * (1 << 32) + F.col("_x.best")).alias("sequence_id"), F.col("_x.items").alias("_item"))
+    return placed.select("group", F.col("_x.best").alias("number"), F.col("_x.items.item").alias("item"))
+
+
+def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``: which sequence holds each piece, and where in it.
+
+    No piece may be longer than ``capacity``.  The pieces of a sequence lie
+    gapless from offset 0.  Columns must not be named sequence_id or offset.
+    """
+    names = pieces.columns
+    groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    dealt = pieces.select(F.pmod(F.xxhash64(*names), F.lit(groups)).alias("group"), F.struct(F.col(length).cast("int").alias("_n"), *names).alias("item"),
+                          F.lit(None).cast("int").alias("before"))
+    placed, earlier = None, 0
+    while True:
+        packed = _packed_groups(dealt, groups, capacity)
+        final = packed if groups == 1 else packed.where(F.col("number") >= LOOSE_SEQUENCES)
+        final = final.select(((F.col("group") + earlier) * (1 << 32) + F.col("number")).alias("sequence_id"), F.col("item").alias("_item"))
+        placed = final if placed is None else placed.unionByName(final)
+        if groups == 1:
+            break
+        dealt = packed.where(F.col("number") < LOOSE_SEQUENCES).select(
+            F.floor(F.col("group") / JOINED_GROUPS).alias("group"), "item",
+            (F.col("group") % JOINED_GROUPS * LOOSE_SEQUENCES + F.col("number")).cast("int").alias("before"))
+        groups, earlier = -(-groups // JOINED_GROUPS), earlier + groups
     sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list("_item"), asc=False).alias("_items"))
     offsets = F.transform("_items", lambda x, i: F.struct(x.alias("item"), F.aggregate(
         F.slice("_items", F.lit(1), i), F.lit(0).cast("long"), lambda a, y: a + y["_n"]).alias("offset")))

@@ -203,6 +203,18 @@ def test_packed_documents_hold_every_token_once(docs, rows, no_docs):
     assert packing.packed_documents(no_docs, path).count() == 0
 
 
+def test_groups_share_their_part_filled_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    lengths = np.random.default_rng(12).integers(1, 10, 2000).tolist()
+    placed = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "id long, length long"), capacity=100).collect()
+    assert sorted((r["id"], r["length"]) for r in placed) == list(enumerate(lengths))
+    filled = Counter()
+    for r in sorted(placed, key=lambda r: r["offset"]):
+        assert r["offset"] == filled[r["sequence_id"]]
+        filled[r["sequence_id"]] += r["length"]
+    assert max(filled.values()) <= 100 and len(filled) == -(-sum(lengths) // 100)
+
+
 def test_crossover_keeps_every_item_once():
     random = np.random.default_rng(2)
     lengths = random.integers(1, 60, 80).tolist()
