@@ -1,21 +1,20 @@
-"""Exact removal of repeated byte strings, by prefix doubling over sampled positions.
+"""Exact removal of repeated byte strings, by comparing windows that share a sampled string.
 
 A byte goes if a string of ``threshold`` bytes that covers it also begins
 anywhere else.  A suffix array would tell, but ranking every position of a
-large corpus at every doubling moves the corpus many times.  So the doubling
-begins at sampled positions, and a position leaves as soon as its rank is
-unique:
+large corpus at every doubling moves the corpus many times.  So windows are
+grouped by a sampled string first, and only those still in doubt are sorted:
 
 1. In each window of ``threshold`` bytes the 100-byte string with the smallest
    hash is its anchor.  Equal windows have equal anchors, so windows whose
    anchor string occurs once are unique.  Consecutive windows with the same
    anchor form a segment, and equal segments repeat as a whole.
 2. What is left are segments that share an anchor but differ somewhere, at the
-   ends of repeated passages.  Each of their windows is ranked by the pair of
-   its first half's rank and that of the half after it; Spark sorts the pairs,
+   ends of repeated passages.  Each of their windows is known by the pair of
+   its first half's hash and that of the half after it; Spark sorts the pairs,
    and windows whose pair occurs again repeat.
 
-Ranks are hashes, so equal strings always have equal ranks; a pair has 96 bits.
+Equal strings always have equal hashes; a pair has 96 bits.
 """
 
 from __future__ import annotations
