@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..settings import configure_session, table_path
-from . import fingerprints, language_id, near_duplicates, packing, personal_data, quality_rules, repeated_bytes, repeated_sentences, tokens, url_filters
+from . import benchmark_overlap, fingerprints, language_id, near_duplicates, packing, personal_data, quality_rules, repeated_bytes, repeated_sentences, tokens, url_filters
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -89,3 +89,12 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     decoded = tokens.decode_ids(tokens.encode_texts(_documents(spark, tables_dir), ranks), ranks)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark texts, and which texts those are."""
+    benchmark = configure_session(spark).read.parquet(table_path(tables_dir, "benchmark"))
+    found = benchmark_overlap.benchmark_overlap(_documents(spark, tables_dir), benchmark)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

@@ -31,6 +31,11 @@ def fenced(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct("*"))))
 
 
+def as_batch(columns: dict[str, list], types: pa.Schema) -> pa.RecordBatch:
+    """Columns given as lists by name, in the order of ``types``."""
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in types], schema=types)
+
+
 def map_rows(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str | StructType,
              chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Apply ``function`` to chunks of rows, given and returned as lists by column name.
@@ -44,8 +49,7 @@ def map_rows(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, chunk_rows):
-                out = function(batch.slice(start, chunk_rows).to_pydict())
-                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in types], schema=types)
+                yield as_batch(function(batch.slice(start, chunk_rows).to_pydict()), types)
 
     return df.mapInArrow(run, schema)
 
