@@ -4,14 +4,15 @@ Measures are read leniently: JSON numbers, booleans (1.0 / 0.0), numeric
 strings with optional white space, sign, fraction, exponent and single
 underscores between digits, and ``nan`` / ``inf`` / ``infinity`` in any case.
 
-Means are computed from an exact decimal sum, and rounded to two decimals by
-the exact binary value of the double, ties to even (so 2.675, stored as
-2.67499999..., rounds to 2.67).
+Sums and means are exact: each double is split into whole numbers that add
+without loss, whatever the order, and the mean is the double nearest to their
+quotient.  It is rounded to two decimals by its exact binary value, ties to
+even (so 2.675, stored as 2.67499999..., rounds to 2.67).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .json_values import json_type, nonfinite_marker
@@ -21,9 +22,12 @@ _NUMERAL = rf"(?U)^\s*[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE]
 _NONFINITE_TEXT = r"(?iU)^\s*([+-]?)(nan|inf|infinity)\s*$"
 _STRIP = r"(?U)^\s+|\s+$|_"
 
-# Decimal type that holds each measure exactly for summation, and the type of its sum.
-MEASURE_DECIMAL = "decimal(38,12)"
-SUM_DECIMAL = "decimal(30,12)"
+# A double is summed in five whole numbers, each worth 2**-24 of the one before.
+PARTS = 5
+PART_UNIT = 2.0**24
+# Larger values are summed as they are.
+PART_LIMIT = 2.0**31
+
 
 def _nan() -> Column:
     return F.lit(float("nan"))
@@ -84,17 +88,52 @@ def round_binary_half_even(x: Column, digits: int = 2) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).when(passthrough, x).otherwise(k / F.lit(scale))
 
 
-def exact_mean(decimal_sum: Column, double_sum: Column, count: Column, inexact: Column) -> Column:
-    """Double nearest the mean, from a decimal sum when every term was exact.
+def whole_parts(x: Column) -> tuple[list[Column], Column]:
+    """``x`` as whole numbers that sum exactly, and what they leave of it.
 
-    ``inexact`` is true when some term could not be held as a decimal (NaN,
-    infinities, huge values); then the double sum is used, which carries the
-    NaN or infinity through.
+    Nothing is left of a value below 2**31 that is a multiple of 2**-96, as every
+    double beyond 10**-12 is.  Larger values, infinities and NaN are left whole.
     """
-    dec = decimal_sum.try_cast(SUM_DECIMAL)
-    from_decimal = (dec / count.cast("decimal(20,0)")).cast("double")
-    return (
-        F.when(count == 0, F.lit(None).cast("double"))
-        .when(inexact | dec.isNull(), double_sum / count)
-        .otherwise(from_decimal)
-    )
+    small = F.abs(x) < PART_LIMIT
+    scaled = [F.rint(x * PART_UNIT**k) for k in range(PARTS)]
+    parts = [scaled[0], *[after - before * PART_UNIT for before, after in zip(scaled, scaled[1:], strict=False)]]
+    left = F.when(small, x - scaled[-1] * PART_UNIT ** (1 - PARTS)).otherwise(x)
+    return [F.when(small, p).otherwise(0.0).cast("bigint") for p in parts], left
+
+
+def sum_columns(prefix: str) -> list[str]:
+    """The columns that hold one exact sum."""
+    return [*[f"{prefix}_{k}" for k in range(PARTS)], f"{prefix}_left"]
+
+
+def exact_sum(x: Column, prefix: str) -> list[Column]:
+    """Aggregates that sum ``x`` exactly, into ``sum_columns(prefix)``; a group may have up to 2**32 values."""
+    parts, left = whole_parts(x)
+    return [F.sum(c).alias(name) for c, name in zip([*parts, left], sum_columns(prefix), strict=True)]
+
+
+def with_means(df: DataFrame, means: dict[str, tuple[str, Column]], digits: int | None = 2, keep_sums: bool = False) -> DataFrame:
+    """Replace exact sums by means (or keep both): column name -> (the sum's prefix, how many values it has).
+
+    Each mean is the double nearest the exact one, rounded to ``digits``
+    decimals if given, and null without values.
+    """
+    near, exact = {}, {}
+    for name, (prefix, count) in means.items():
+        *sums, left = map(F.col, sum_columns(prefix))
+        n = F.nullif(count, F.lit(0))
+        total = F.lit(0.0)
+        for part in reversed(sums):
+            total = total / PART_UNIT + part
+        near[f"_{name}"] = total / n
+        # What the sum has beyond n times this quotient is exact again, and small enough for one double.
+        rest = F.lit(0).cast("bigint")
+        beyond = [F.try_subtract(s, F.try_multiply(n.cast("bigint"), q)) for s, q in zip(sums, whole_parts(F.col(f"_{name}"))[0], strict=True)]
+        for part in beyond[:-1]:
+            rest = F.try_add(F.try_multiply(rest, F.lit(int(PART_UNIT))), part)
+        rest = (rest + beyond[-1] / PART_UNIT) * PART_UNIT ** (2 - PARTS)
+        exact[name] = F.col(f"_{name}") + F.coalesce(rest / n, F.lit(0.0)) + left / n
+    out = df.withColumns(near).withColumns(exact)
+    if digits is not None:
+        out = out.withColumns({name: round_binary_half_even(F.col(name), digits) for name in means})
+    return out.drop(*near, *[c for prefix, _ in means.values() for c in sum_columns(prefix) if not keep_sums])

@@ -1,7 +1,6 @@
 """Aggregate expressions for the four window statistics.
 
-A summary is mergeable: count, an exact decimal sum and a double sum for each
-measure, a flag for measures that could not be summed exactly, and the
+A summary is mergeable: count, an exact sum of each measure and the
 temperature maximum.  Partial summaries from several tasks, workers or
 micro-batches merge by adding and taking the maximum; rounding happens once,
 when the final row is formatted.
@@ -9,57 +8,30 @@ when the final row is formatted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .numbers import MEASURE_DECIMAL, exact_mean, round_binary_half_even
+from .numbers import exact_sum, sum_columns, with_means
 
 MEASURES = ("temperature_c", "humidity_pct")
+STAT_COLUMNS = ("count", "avg_temperature_c", "max_temperature_c", "avg_humidity_pct")
+SUMMARY_SUMS = ("count", *sum_columns("t"), *sum_columns("h"))
 
 
-def summary_aggregates(temperature: str = "temperature_c", humidity: str = "humidity_pct") -> list[Column]:
-    """Aggregates of one group of readings into summary columns.
-
-    Columns: count, t_dec, t_sum, t_inexact, t_max, h_dec, h_sum, h_inexact.
-    """
-    out = [F.count(F.lit(1)).alias("count")]
-    for prefix, name in (("t", temperature), ("h", humidity)):
-        x = F.col(name)
-        dec = x.try_cast(MEASURE_DECIMAL)
-        out += [
-            F.try_sum(dec).alias(f"{prefix}_dec"),
-            F.sum(x).alias(f"{prefix}_sum"),
-            F.max(F.when(dec.isNull() & x.isNotNull(), F.lit(True)).otherwise(F.lit(False))).alias(f"{prefix}_inexact"),
-        ]
-        if prefix == "t":
-            out.append(F.max(x).alias("t_max"))
-    return out
+def summary_aggregates() -> list[Column]:
+    """Aggregates of one group of readings into a summary: ``SUMMARY_SUMS`` and t_max."""
+    return [F.count(F.lit(1)).alias("count"), *exact_sum(F.col("temperature_c"), "t"), *exact_sum(F.col("humidity_pct"), "h"),
+            F.max("temperature_c").alias("t_max")]
 
 
 def merge_summary_aggregates() -> list[Column]:
-    """Aggregates that merge summary rows (as made by ``summary_aggregates``)."""
-    return [
-        F.sum("count").alias("count"),
-        F.try_sum("t_dec").alias("t_dec"),
-        F.sum("t_sum").alias("t_sum"),
-        F.max("t_inexact").alias("t_inexact"),
-        F.max("t_max").alias("t_max"),
-        F.try_sum("h_dec").alias("h_dec"),
-        F.sum("h_sum").alias("h_sum"),
-        F.max("h_inexact").alias("h_inexact"),
-    ]
+    """Aggregates that merge summary rows."""
+    return [*[F.sum(c).alias(c) for c in SUMMARY_SUMS], F.max("t_max").alias("t_max")]
 
 
-def finish_summary() -> list[Column]:
-    """Final statistics of a summary row: count, the two rounded means and the maximum."""
+def finish_summary(summaries: DataFrame) -> DataFrame:
+    """Summary rows with their statistics, ``STAT_COLUMNS``, in place of the summary's columns."""
     count = F.col("count")
-    return [
-        count.cast("bigint").alias("count"),
-        round_binary_half_even(exact_mean(F.col("t_dec"), F.col("t_sum"), count, F.col("t_inexact"))).alias(
-            "avg_temperature_c"
-        ),
-        F.col("t_max").cast("double").alias("max_temperature_c"),
-        round_binary_half_even(exact_mean(F.col("h_dec"), F.col("h_sum"), count, F.col("h_inexact"))).alias(
-            "avg_humidity_pct"
-        ),
-    ]
+    means = with_means(summaries, {"avg_temperature_c": ("t", count), "avg_humidity_pct": ("h", count)})
+    others = [c for c in summaries.columns if c not in (*SUMMARY_SUMS, "t_max")]
+    return means.withColumnRenamed("t_max", "max_temperature_c").select(*others, *STAT_COLUMNS)

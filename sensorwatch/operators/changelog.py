@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_values import is_integer_literal, json_type, member, nonfinite_marker
-from ..settings import RECORD_SCHEMA, RESULT_FIELDS, path_exists
-from .ordering import number_rows
+from ..settings import RECORD_COLUMNS, RECORD_SCHEMA, RESULT_FIELDS, path_exists
+from .ordering import slice_count
 from .validation import distinct_records, parse_values
 
 
@@ -34,29 +34,42 @@ def encode_results(results: DataFrame) -> DataFrame:
     )
 
 
-def with_encoding(results: DataFrame) -> DataFrame:
-    """Result rows with their record_key and JSON value text added in front."""
-    value = _result_json()
-    key = F.concat_ws("|", F.col("sensor_id"), F.col("window_start"))
-    return results.select(key.alias("record_key"), value.alias("value"), *results.columns)
+# Published together, records take offsets by task and by place in it: up to 2**12 tasks of up to 2**28 records.
+_TASKS, _ROW_BITS = 1 << 12, 28
+OFFSETS_PER_WRITE = _TASKS << _ROW_BITS
+
+
+def numbered_records(results: DataFrame, partitions: int = 3, first_offset: int = 0) -> DataFrame:
+    """Results as records of the output topic, each with the columns of its result.
+
+    A key always goes to one partition.  Offsets, with gaps, lie in the
+    ``OFFSETS_PER_WRITE`` from ``first_offset`` on; the same results always get the same ones.
+    """
+    records = results.select(F.concat_ws("|", "sensor_id", "window_start").cast("binary").alias("key"), _result_json().cast("binary").alias("value"),
+                             *results.columns)
+    placed = records.repartition(min(_TASKS, slice_count(results)), "key").sortWithinPartitions("key")
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    offset = F.lit(first_offset) + F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS) + row
+    return placed.select("key", "value", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"), offset.alias("offset"),
+                         F.current_timestamp().alias("timestamp"), *results.columns)
+
+
+def next_offset(topic: DataFrame) -> int:
+    """The offset after the largest in any partition of ``topic``."""
+    newest = topic.agg(F.max("offset")).first()[0]
+    return 0 if newest is None else newest + 1
 
 
 def write_changelog(results: DataFrame, path: str, partitions: int = 3) -> None:
     """Append results to a topic kept as a folder, as records that ``consume_results`` and ``compact`` read back.
 
-    A key always goes to one partition.  Offsets follow on from those that the
-    folder holds, in key order, so a result published later replaces the one
-    before.  With a Kafka cluster, give ``to_topic_records`` to
+    Offsets follow on from those that the folder holds, so a result published
+    later replaces the one before.  With a Kafka cluster, give ``encode_results`` by way of ``to_topic_records`` to
     ``write_records_kafka`` instead: the broker numbers the records.
     """
     spark = results.sparkSession
-    records = to_topic_records(encode_results(results)).withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    numbered = number_rows(records, ["partition"], ["key"], out="offset")
-    next_offset = 0
-    if path_exists(spark, path):
-        next_offset = (spark.read.schema(RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0] or 0) + 1
-    numbered.select("key", "value", "partition", (F.col("offset") + next_offset).alias("offset"),
-                    F.current_timestamp().alias("timestamp")).write.mode("append").parquet(path)
+    first = next_offset(spark.read.schema(RECORD_SCHEMA).parquet(path)) if path_exists(spark, path) else 0
+    numbered_records(results, partitions, first).select(*RECORD_COLUMNS).write.mode("append").parquet(path)
 
 
 def to_topic_records(encoded: DataFrame) -> DataFrame:

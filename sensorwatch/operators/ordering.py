@@ -22,6 +22,21 @@ ARRIVAL = ("timestamp", "partition", "offset")
 _ROW_BITS = 33
 
 
+# Bytes per range-partitioned slice, at most, as the optimizer expects them.
+SLICE_BYTES = 64 << 20
+# The optimizer answers with larger sizes where it knows none, as behind a checkpoint.
+KNOWN_BYTES = 1 << 57
+
+
+def slice_count(df: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
+    """How many slices to cut ``df`` into: by its size, and one for every core at least; if its size is unknown, one per shuffle partition."""
+    spark = df.sparkSession
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > KNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, -(-size // slice_bytes))
+
+
 def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str = "seq",
                 num_partitions: int | None = None, broadcast_offsets: bool = True) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group, by ``order_cols``.
@@ -32,7 +47,7 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], out
     """
     checkpoint_root(df.sparkSession)
     keys = [*group_cols, *order_cols]
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = num_partitions or slice_count(df)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn("_task", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS)

@@ -7,12 +7,13 @@ partition, sensor or reason into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import MEASURE_DECIMAL, exact_mean, round_binary_half_even
-from ..functions.timestamps import plus_seconds, seconds_between
-from ..settings import REQUIRED_FIELDS, REQUIRED_PAYLOAD_FIELDS
+from ..functions.numbers import exact_sum, with_means
+from ..functions.timestamps import plus_seconds, seconds_between, window_start
+from ..settings import ALLOWED_LATENESS_SECONDS, REQUIRED_FIELDS, REQUIRED_PAYLOAD_FIELDS, WINDOW_SECONDS
+from .validation import distinct_by
 
 
 def with_total(df: DataFrame, column: str, total_name: str = "total") -> DataFrame:
@@ -104,57 +105,41 @@ def sensor_locations(valid: DataFrame) -> DataFrame:
     )
 
 
-def sensor_quality_summary(annotated_distinct: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per sensor: valid, rejected, duplicates discarded, late and expired readings.
+def sensor_quality_summary(annotated: DataFrame, size: int = WINDOW_SECONDS, lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
+    """Per sensor named in a payload: valid and rejected records, duplicates discarded, late and expired readings.
 
-    ``annotated_distinct``: one row per distinct record with payload_sensor_id
-    and reason_code; ``classified``: kept readings with lateness_class.
-    Duplicates are the valid records a sensor has beyond its kept readings.
+    Copies of a record collapse first, then the records of each event id in its
+    window; rejects have neither.  Duplicates are the valid records a sensor
+    has beyond its kept readings.
     """
-    records = annotated_distinct.where(F.col("payload_sensor_id").isNotNull()).groupBy(
-        F.col("payload_sensor_id").alias("sensor_id")
-    ).agg(
-        F.count(F.when(F.col("reason_code").isNull(), 1)).cast("bigint").alias("valid"),
-        F.count("reason_code").cast("bigint").alias("rejected"),
-    )
-    kept = classified.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("kept"),
-        F.count(F.when(F.col("lateness_class") == "late", 1)).cast("bigint").alias("late"),
-        F.count(F.when(F.col("lateness_class") == "expired", 1)).cast("bigint").alias("expired"),
-    )
-    out = records.join(kept, "sensor_id", "left")
-    return out.select(
-        "sensor_id", "valid", "rejected",
-        (F.col("valid") - F.coalesce(F.col("kept"), F.lit(0))).cast("bigint").alias("duplicates"),
-        F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late"),
-        F.coalesce(F.col("expired"), F.lit(0)).cast("bigint").alias("expired"),
+    named = annotated.where(F.col("payload_sensor_id").isNotNull()).select(
+        F.col("payload_sensor_id").alias("sensor_id"), "partition", "offset", "timestamp",
+        F.when(F.col("reason_code").isNull(), F.struct(window_start(F.col("event_time"), size).alias("start"), "event_id")).alias("event"))
+    events = distinct_by(named, ["sensor_id", "event", "partition", "offset"]).groupBy("sensor_id", "event").agg(
+        F.count(F.lit(1)).alias("records"), F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+    behind = seconds_between(F.col("first.timestamp"), F.col("event.start")) - size
+    return events.groupBy("sensor_id").agg(
+        F.sum(F.when(F.col("event").isNotNull(), F.col("records")).otherwise(0)).cast("bigint").alias("valid"),
+        F.sum(F.when(F.col("event").isNull(), F.col("records")).otherwise(0)).cast("bigint").alias("rejected"),
+        F.sum(F.when(F.col("event").isNotNull(), F.col("records") - 1).otherwise(0)).cast("bigint").alias("duplicates"),
+        F.count(F.when((behind >= 0) & (behind < lateness), 1)).cast("bigint").alias("late"),
+        F.count(F.when(behind >= lateness, 1)).cast("bigint").alias("expired"),
     )
 
 
-def exact_unrounded_mean(x: Column) -> Column:
-    dec = x.try_cast(MEASURE_DECIMAL)
-    inexact = F.max(F.when(dec.isNull() & x.isNotNull(), True).otherwise(False))
-    return exact_mean(F.try_sum(dec), F.sum(x), F.count(x), inexact)
-
-
-def rounded_mean_of(x: Column) -> Column:
-    """Aggregate: exact mean of the non-null values of ``x`` rounded to two decimals."""
-    dec = x.try_cast(MEASURE_DECIMAL)
-    inexact = F.coalesce(F.max(F.when(dec.isNull() & x.isNotNull(), True).otherwise(False)), F.lit(False))
-    return round_binary_half_even(exact_mean(F.try_sum(dec), F.sum(x), F.count(x), inexact))
-
-
 def sensor_extremes(kept: DataFrame) -> DataFrame:
     """Per sensor: readings, min/max/mean temperature (NaN left out) and event-time range."""
     t = F.when(~F.isnan("temperature_c"), F.col("temperature_c"))
-    return kept.groupBy("sensor_id").agg(
+    sums = kept.groupBy("sensor_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("readings"),
         F.min(t).alias("min_temperature_c"),
         F.max(t).alias("max_temperature_c"),
-        exact_unrounded_mean(t).alias("mean_temperature_c"),
+        F.count(t).alias("_n"), *exact_sum(t, "t"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )
+    means = with_means(sums, {"mean_temperature_c": ("t", F.col("_n"))}, digits=None)
+    return means.select("sensor_id", "readings", "min_temperature_c", "max_temperature_c", "mean_temperature_c", "first_event", "last_event")
 
 
 def top_sensors(kept: DataFrame, n: int = 10) -> DataFrame:
@@ -248,14 +233,10 @@ def late_window_corrections(classified: DataFrame) -> DataFrame:
     agg = classified.groupBy("sensor_id", "window_start").agg(
         F.count(F.when(cls == "early", 1)).cast("bigint").alias("on_time_count"),
         F.count(F.when(cls == "late", 1)).cast("bigint").alias("late_count"),
-        rounded_mean_of(early_t).alias("on_time_avg_temperature_c"),
-        rounded_mean_of(counted_t).alias("final_avg_temperature_c"),
-    )
-    return agg.where(F.col("late_count") > 0).select(
-        "sensor_id", "window_start", "on_time_count", "late_count",
-        (F.col("on_time_count") + F.col("late_count")).alias("final_count"),
-        "on_time_avg_temperature_c", "final_avg_temperature_c",
-    )
+        *exact_sum(early_t, "early"), *exact_sum(counted_t, "counted"),
+    ).where(F.col("late_count") > 0).withColumn("final_count", F.col("on_time_count") + F.col("late_count"))
+    means = with_means(agg, {"on_time_avg_temperature_c": ("early", F.col("on_time_count")), "final_avg_temperature_c": ("counted", F.col("final_count"))})
+    return means.select("sensor_id", "window_start", "on_time_count", "late_count", "final_count", "on_time_avg_temperature_c", "final_avg_temperature_c")
 
 
 def expired_window_counts(classified: DataFrame) -> DataFrame:

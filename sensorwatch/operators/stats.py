@@ -1,6 +1,6 @@
 """Window statistics: count, mean and maximum temperature, mean humidity.
 
-Means are exact (decimal sums) and rounded to two decimals by the binary value
+Means are exact (see ``functions.numbers``) and rounded to two decimals by the binary value
 of the mean, ties to even; the maximum is not rounded.  A NaN reading makes
 the window's mean and maximum NaN.  Summaries merge (partial and final
 aggregation), so stored partial summaries from several workers roll up to the
@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import finish_summary, merge_summary_aggregates, summary_aggregates
-from ..functions.numbers import MEASURE_DECIMAL, exact_mean, round_binary_half_even
+from ..functions.numbers import exact_sum, sum_columns, whole_parts, with_means
+from ..functions.stats import STAT_COLUMNS, SUMMARY_SUMS, finish_summary, merge_summary_aggregates, summary_aggregates
 from ..functions.timestamps import format_utc_seconds, plus_seconds
 from ..settings import SCHEMA_VERSION, WINDOW_SECONDS, checkpoint_root
+from .ordering import slice_count
 from .validation import distinct_by
 
-STAT_COLUMNS = ("count", "avg_temperature_c", "max_temperature_c", "avg_humidity_pct")
-
 
 def window_summaries(kept: DataFrame, keys=("sensor_id", "window_start")) -> DataFrame:
     """Mergeable summary per group of kept readings."""
@@ -28,10 +27,8 @@ def window_summaries(kept: DataFrame, keys=("sensor_id", "window_start")) -> Dat
 
 def window_stats(kept: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
     """(sensor_id, window_start, window_end, count, avg_temperature_c, max_temperature_c, avg_humidity_pct)."""
-    summary = window_summaries(kept)
-    return summary.select(
-        "sensor_id", "window_start", plus_seconds(F.col("window_start"), size).alias("window_end"), *finish_summary()
-    )
+    stats = finish_summary(window_summaries(kept))
+    return stats.select("sensor_id", "window_start", plus_seconds(F.col("window_start"), size).alias("window_end"), *STAT_COLUMNS)
 
 
 def format_results(stats: DataFrame) -> DataFrame:
@@ -46,13 +43,15 @@ def format_results(stats: DataFrame) -> DataFrame:
 
 
 def partial_summaries(kept: DataFrame, by: str = "partition") -> DataFrame:
-    """Stored-partial form: per (sensor_id, window_start, ``by``), count, sums and maximum, unrounded."""
-    return kept.groupBy("sensor_id", "window_start", by).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum("temperature_c").alias("temperature_sum"),
-        F.max("temperature_c").alias("temperature_max"),
-        F.sum("humidity_pct").alias("humidity_sum"),
-    )
+    """Stored-partial form: per (sensor_id, window_start, ``by``), count, sums and maximum, unrounded.
+
+    The sums are the doubles nearest the exact ones.
+    """
+    sums = kept.groupBy("sensor_id", "window_start", by).agg(
+        F.count(F.lit(1)).alias("count"), *exact_sum(F.col("temperature_c"), "t"), *exact_sum(F.col("humidity_pct"), "h"),
+        F.max("temperature_c").alias("temperature_max"))
+    whole = with_means(sums, {"temperature_sum": ("t", F.lit(1)), "humidity_sum": ("h", F.lit(1))}, digits=None)
+    return whole.select("sensor_id", "window_start", by, "count", "temperature_sum", "temperature_max", "humidity_sum")
 
 
 def merge_partials(partials: DataFrame, keys=("sensor_id", "window_start"), worker: str = "worker_id") -> DataFrame:
@@ -60,35 +59,16 @@ def merge_partials(partials: DataFrame, keys=("sensor_id", "window_start"), work
 
     ``partials`` has columns count, temperature_sum, temperature_max and
     humidity_sum.  Rows equal in the keys and ``worker`` are one partial and
-    count once.  Sums of partials are added exactly (as decimals), counts
+    count once.  Sums of partials are added exactly, counts
     added, and the largest non-null maximum kept; a group of empty partials
-    gives count 0 and null statistics.
+    gives count 0 and null statistics.  A partial's sum is itself a rounded
+    double, so a mean right at a rounding tie can differ from the readings' own by 0.01.
     """
-    distinct = distinct_by(partials, [*keys, worker])
-    t = F.col("temperature_sum")
-    h = F.col("humidity_sum")
-    t_dec = t.try_cast(MEASURE_DECIMAL)
-    h_dec = h.try_cast(MEASURE_DECIMAL)
-    merged = distinct.groupBy(*keys).agg(
-        F.sum("count").alias("count"),
-        F.try_sum(t_dec).alias("t_dec"),
-        F.sum(t).alias("t_sum"),
-        F.max(F.when(t_dec.isNull() & t.isNotNull(), True).otherwise(False)).alias("t_inexact"),
-        F.max("temperature_max").alias("t_max"),
-        F.try_sum(h_dec).alias("h_dec"),
-        F.sum(h).alias("h_sum"),
-        F.max(F.when(h_dec.isNull() & h.isNotNull(), True).otherwise(False)).alias("h_inexact"),
-    )
-    count = F.col("count")
-    return merged.select(
-        *keys,
-        count.cast("bigint").alias("count"),
-        F.when(count > 0, round_binary_half_even(exact_mean(F.col("t_dec"), F.col("t_sum"), count, F.col("t_inexact"))))
-        .alias("avg_temperature_c"),
-        F.when(count > 0, F.col("t_max")).alias("max_temperature_c"),
-        F.when(count > 0, round_binary_half_even(exact_mean(F.col("h_dec"), F.col("h_sum"), count, F.col("h_inexact"))))
-        .alias("avg_humidity_pct"),
-    )
+    merged = distinct_by(partials, [*keys, worker]).groupBy(*keys).agg(
+        F.sum("count").alias("count"), *exact_sum(F.col("temperature_sum"), "t"), *exact_sum(F.col("humidity_sum"), "h"),
+        F.max("temperature_max").alias("t_max"))
+    stats = finish_summary(merged)
+    return stats.withColumn("max_temperature_c", F.when(F.col("count") > 0, F.col("max_temperature_c"))).select(*keys, *STAT_COLUMNS)
 
 
 def location_stats(kept: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
@@ -98,18 +78,11 @@ def location_stats(kept: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
     the location's.  Readings without a location form one row per window.
     """
     per_sensor = window_summaries(kept, ("location", "window_start", "sensor_id"))
-    mean = next(c for c, name in zip(finish_summary(), STAT_COLUMNS, strict=True) if name == "avg_temperature_c")
-    merged = per_sensor.withColumn("_mean", mean).groupBy("location", "window_start").agg(
+    merged = with_means(per_sensor, {"_mean": ("t", F.col("count"))}, keep_sums=True).groupBy("location", "window_start").agg(
         *merge_summary_aggregates(), F.count(F.lit(1)).alias("sensors"), F.min("_mean").alias("lowest_sensor_avg_c"),
         F.max("_mean").alias("highest_sensor_avg_c"))
-    return merged.select("location", "window_start", plus_seconds(F.col("window_start"), size).alias("window_end"), "sensors",
-                         *finish_summary(), "lowest_sensor_avg_c", "highest_sensor_avg_c")
-
-
-def _summary_parts(x_t, x_h):
-    """Per-row running-summary inputs: decimal terms and inexact flags of both measures."""
-    t_dec, h_dec = x_t.try_cast(MEASURE_DECIMAL), x_h.try_cast(MEASURE_DECIMAL)
-    return t_dec, h_dec, (t_dec.isNull() & x_t.isNotNull()), (h_dec.isNull() & x_h.isNotNull())
+    return finish_summary(merged).select("location", "window_start", plus_seconds(F.col("window_start"), size).alias("window_end"), "sensors",
+                                         *STAT_COLUMNS, "lowest_sensor_avg_c", "highest_sensor_avg_c")
 
 
 def running_window_stats(kept: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -122,52 +95,24 @@ def running_window_stats(kept: DataFrame, num_partitions: int | None = None) ->
     of per-slice totals, prefix-summed by task order).  No window has to fit
     in one task.
     """
+    checkpoint_root(kept.sparkSession)
     keys = ["sensor_id", "window_start"]
     order = ["record_timestamp", "partition", "offset"]
-    n = num_partitions or kept.sparkSession.sparkContext.defaultParallelism
-    checkpoint_root(kept.sparkSession)
-    t_dec, h_dec, t_bad, h_bad = _summary_parts(F.col("temperature_c"), F.col("humidity_pct"))
-    ranged = kept.repartitionByRange(n, *keys, *order).withColumn("_task", F.spark_partition_id())
-    ranged = ranged.withColumn("_t_dec", t_dec).withColumn("_h_dec", h_dec).withColumn("_t_bad", t_bad).withColumn(
-        "_h_bad", h_bad
-    ).checkpoint(eager=True)
+    n = num_partitions or slice_count(kept)
+    summands = {"count": F.lit(1).cast("bigint")}
+    for prefix, measure in (("t", "temperature_c"), ("h", "humidity_pct")):
+        parts, left = whole_parts(F.col(measure))
+        summands |= dict(zip(sum_columns(prefix), [*parts, left], strict=True))
+    ranged = kept.repartitionByRange(n, *keys, *order).withColumn("_task", F.spark_partition_id()).withColumns(summands).checkpoint(eager=True)
+
+    totals = {c: F.sum(c) for c in SUMMARY_SUMS} | {"t_max": F.max("temperature_c")}
     local = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ranged.select(
-        *kept.columns, "_task",
-        F.count(F.lit(1)).over(local).alias("_n"),
-        F.try_sum("_t_dec").over(local).alias("_td"), F.sum("temperature_c").over(local).alias("_ts"),
-        F.max("_t_bad").over(local).alias("_tb"), F.max("temperature_c").over(local).alias("_tm"),
-        F.try_sum("_h_dec").over(local).alias("_hd"), F.sum("humidity_pct").over(local).alias("_hs"),
-        F.max("_h_bad").over(local).alias("_hb"),
-    )
-    slices = ranged.groupBy("_task", *keys).agg(
-        F.count(F.lit(1)).alias("n"), F.try_sum("_t_dec").alias("td"), F.sum("temperature_c").alias("ts"),
-        F.max("_t_bad").alias("tb"), F.max("temperature_c").alias("tm"), F.try_sum("_h_dec").alias("hd"),
-        F.sum("humidity_pct").alias("hs"), F.max("_h_bad").alias("hb"),
-    )
+    running = ranged.select(*kept.columns, "_task", F.struct(*[c.over(local).alias(name) for name, c in totals.items()]).alias("_here"))
+    slices = ranged.groupBy("_task", *keys).agg(*[c.alias(name) for name, c in totals.items()])
     earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select(
-        "_task", *keys,
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_pn"),
-        F.coalesce(F.try_sum("td").over(earlier), F.lit(0).cast(MEASURE_DECIMAL)).alias("_ptd"),
-        F.coalesce(F.sum("ts").over(earlier), F.lit(0.0)).alias("_pts"),
-        F.coalesce(F.max("tb").over(earlier), F.lit(False)).alias("_ptb"),
-        F.max("tm").over(earlier).alias("_ptm"),
-        F.coalesce(F.try_sum("hd").over(earlier), F.lit(0).cast(MEASURE_DECIMAL)).alias("_phd"),
-        F.coalesce(F.sum("hs").over(earlier), F.lit(0.0)).alias("_phs"),
-        F.coalesce(F.max("hb").over(earlier), F.lit(False)).alias("_phb"),
-    )
-    out = running.join(carry, ["_task", *keys])
-    seq = (F.col("_pn") + F.col("_n")).cast("bigint")
-    t_sum_dec = F.try_add(F.col("_ptd"), F.col("_td"))
-    h_sum_dec = F.try_add(F.col("_phd"), F.col("_hd"))
-    t_mean = exact_mean(t_sum_dec, F.col("_pts") + F.col("_ts"), seq, F.col("_ptb") | F.col("_tb"))
-    h_mean = exact_mean(h_sum_dec, F.col("_phs") + F.col("_hs"), seq, F.col("_phb") | F.col("_hb"))
-    return out.select(
-        *kept.columns,
-        seq.alias("seq"),
-        seq.alias("count"),
-        round_binary_half_even(t_mean).alias("avg_temperature_c"),
-        F.greatest(F.col("_ptm"), F.col("_tm")).alias("max_temperature_c"),
-        round_binary_half_even(h_mean).alias("avg_humidity_pct"),
-    )
+    before = {c: F.sum(c) for c in SUMMARY_SUMS} | {"t_max": F.max("t_max")}
+    carried = slices.select("_task", *keys, F.struct(*[c.over(earlier).alias(name) for name, c in before.items()]).alias("_before"))
+    so_far = running.join(carried, ["_task", *keys]).select(
+        *kept.columns, *[(F.col(f"_here.{c}") + F.coalesce(f"_before.{c}", F.lit(0))).alias(c) for c in SUMMARY_SUMS],
+        F.greatest("_before.t_max", "_here.t_max").alias("t_max"))
+    return finish_summary(so_far).withColumn("seq", F.col("count")).select(*kept.columns, "seq", *STAT_COLUMNS)

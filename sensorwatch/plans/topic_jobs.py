@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.stats import MEASURES
 from ..operators import quality, sketches
 from ..operators.ordering import first_n, number_rows
 from ..operators.stats import format_results, location_stats, running_window_stats, window_stats, partial_summaries
@@ -25,11 +26,11 @@ from ..operators.validation import (
     payload_check as payload_rows,
     schema_version_check as version_rows,
     timestamp_check as timestamp_rows,
-    typed_events,
     validate_records as outcome_rows,
     valid_events as valid_event_rows,
 )
 from ..operators.windows import (
+    KEPT_COLUMNS,
     assign_windows,
     classify_lateness,
     dedup_in_window as dedup_rows,
@@ -51,9 +52,9 @@ def events(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataF
     return valid_event_rows(records(spark, tables_dir), distinct=distinct)
 
 
-def kept_readings(spark: SparkSession, tables_dir: str, size: int = WINDOW_SECONDS) -> DataFrame:
+def kept_readings(spark: SparkSession, tables_dir: str, size: int = WINDOW_SECONDS, columns=KEPT_COLUMNS) -> DataFrame:
     """Deduplicated readings: first copy per (sensor, window, event id)."""
-    return dedup_rows(events(spark, tables_dir, distinct=False), size)
+    return dedup_rows(events(spark, tables_dir, distinct=False), size, columns)
 
 
 def classified_readings(spark: SparkSession, tables_dir: str, lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
@@ -152,10 +153,7 @@ def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor: valid, rejected, duplicates, late and expired."""
-    ann = annotate_records(records(spark, tables_dir))
-    per_record = distinct_records(ann.select("partition", "offset", "payload_sensor_id", "reason_code"))
-    kept = classify_lateness(dedup_rows(typed_events(ann), WINDOW_SECONDS), ALLOWED_LATENESS_SECONDS)
-    return quality.sensor_quality_summary(per_record, kept)
+    return quality.sensor_quality_summary(annotate_records(records(spark, tables_dir)))
 
 
 # ---- windows, deduplication and lateness ---------------------------------------------------
@@ -227,7 +225,7 @@ def sensor_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_stats_typed(spark: SparkSession, tables_dir: str, size: int = WINDOW_SECONDS) -> DataFrame:
     """Per sensor and window: count, rounded means and maximum, with bounds as instants."""
-    return window_stats(kept_readings(spark, tables_dir, size), size)
+    return window_stats(kept_readings(spark, tables_dir, size, MEASURES), size)
 
 
 def window_stats_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,7 +109,33 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The store that ``path`` names, and the path as that store takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in whatever store it names."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    store, found = _file_system(spark, path)
+    return store.exists(found)
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    store, found = _file_system(spark, path)
+    return [f.getPath().getName() for f in store.listStatus(found) if f.isDirectory()]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job has written itself."""
+    store, found = _file_system(spark, path)
+    store.delete(found, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in place of any earlier one."""
+    store, found = _file_system(spark, path)
+    out = store.create(found, True)
+    out.write(bytearray(text.encode()))
+    out.close()

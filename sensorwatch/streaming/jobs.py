@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.validation import distinct_records
-from ..settings import RECORD_COLUMNS, configure_session, new_run_dir, path_exists, table_path
+from ..settings import RECORD_COLUMNS, RESULT_FIELDS, configure_session, new_run_dir, path_exists, table_path
 from ..sources.topic import stream_records
 from .stream_job import (
     UPDATE_SCHEMA,
@@ -40,18 +40,21 @@ def replay_dump(spark: SparkSession, records_path: str, folder: str) -> tuple[st
     return folder, files
 
 
-def _replayed(spark: SparkSession, tables_dir: str, job: str) -> tuple[StreamPaths, DataFrame]:
+def _replayed(spark: SparkSession, tables_dir: str, job: str) -> tuple[StreamPaths, DataFrame, int]:
+    """The job's folders, the dump as a stream, and how many partitions its topic has."""
     configure_session(spark)
     paths = StreamPaths(new_run_dir(spark, job))
-    source, files = replay_dump(spark, table_path(tables_dir, "sensor_records"), os.path.join(paths.root, "input"))
-    return paths, stream_records(spark, source, max_files_per_trigger=-(-files // REPLAY_BATCHES))
+    dump = table_path(tables_dir, "sensor_records")
+    source, files = replay_dump(spark, dump, os.path.join(paths.root, "input"))
+    partitions = spark.read.parquet(dump).select("partition").distinct().count()
+    return paths, stream_records(spark, source, max_files_per_trigger=-(-files // REPLAY_BATCHES)), partitions
 
 
-def run_sensor_stream(spark: SparkSession, tables_dir: str, job: str = "sensor_stats_stream") -> StreamPaths:
+def run_sensor_stream(spark: SparkSession, tables_dir: str, job: str = "sensor_stats_stream", outputs: tuple[str, ...] = ("updates",)) -> StreamPaths:
     """Replay the topic through the whole streaming job until drained; returns its folders."""
-    paths, source = _replayed(spark, tables_dir, job)
+    paths, source, partitions = _replayed(spark, tables_dir, job)
     dead_letters = start_validation_queries(spark, source, paths, outputs=("dead_letters",))
-    run_until_drained([start_window_query(spark, source, paths), *dead_letters])
+    run_until_drained([start_window_query(spark, source, paths, topic_partitions=partitions, outputs=outputs), *dead_letters])
     return paths
 
 
@@ -63,26 +66,28 @@ def sensor_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_stats_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every result update the streaming job published, with its micro-batch id."""
     paths = run_sensor_stream(spark, tables_dir, "sensor_stats_update_log")
-    return read_sink(spark, paths, "updates", UPDATE_SCHEMA)
+    published = read_sink(spark, paths, "updates", UPDATE_SCHEMA)
+    text = lambda c: F.col(c).cast("string")
+    return published.select(text("key").alias("record_key"), text("value").alias("value"), *RESULT_FIELDS, F.col("batch").alias("batch_id"))
 
 
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings the streaming deduplication kept, once drained."""
-    paths = run_sensor_stream(spark, tables_dir, "dedup_stream")
+    paths = run_sensor_stream(spark, tables_dir, "dedup_stream", ("kept",))
     return kept_readings(spark, paths).select("sensor_id", "window_start", "event_id", "partition", "offset", "event_time",
                                               "temperature_c", "humidity_pct")
 
 
 def duplicate_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates the streaming job discarded, as reported while the stream ran."""
-    paths = run_sensor_stream(spark, tables_dir, "duplicate_report_stream")
-    return distinct_records(discarded_copies(spark, paths).select(
-        "partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition", "kept_offset"))
+    paths = run_sensor_stream(spark, tables_dir, "duplicate_report_stream", ("duplicates",))
+    return discarded_copies(spark, paths).select(
+        "partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition", "kept_offset")
 
 
 def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome per distinct record from the two validation sinks: null for valid, else the reason code."""
-    paths, source = _replayed(spark, tables_dir, "validate_stream")
+    paths, source, _ = _replayed(spark, tables_dir, "validate_stream")
     run_until_drained(start_validation_queries(spark, source, paths))
     valid = read_sink(spark, paths, "valid_events").select("partition", "offset", F.lit(None).cast("string").alias("reason_code"))
     rejects = read_sink(spark, paths, "dead_letters").select("partition", "offset", "reason_code")
@@ -91,8 +96,8 @@ def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_stats_timed(spark: SparkSession, tables_dir: str, seconds: float = 30.0) -> DataFrame:
     """The streaming job stopped after ``seconds`` of wall-clock time: the newest update per key so far."""
-    paths, source = _replayed(spark, tables_dir, "sensor_stats_timed")
-    query = start_window_query(spark, source, paths, available_now=False)
+    paths, source, partitions = _replayed(spark, tables_dir, "sensor_stats_timed")
+    query = start_window_query(spark, source, paths, available_now=False, topic_partitions=partitions)
     run_for_seconds([query], seconds)
     if not path_exists(spark, paths.sink("updates")):
         return spark.createDataFrame([], "sensor_id string, window_start string, window_end string, count bigint, "

@@ -1,8 +1,10 @@
+import math
 import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.numbers import round_binary_half_even
+from sensorwatch.functions.numbers import exact_sum, round_binary_half_even, with_means
 from sensorwatch.functions.timestamps import parse_iso_instant
 
 
@@ -50,3 +52,16 @@ def test_iso_forms(spark):
         else:
             whole, _, fraction = expected.partition(".")
             assert r["u"] == f"{whole}.{fraction.ljust(6, '0')}", r["t"]
+
+
+def test_means_are_the_nearest_double(spark):
+    pick = random.Random(4)
+    size = lambda: pick.choice([1, 2, 3, 7, 40])
+    groups = [[pick.choice([round(pick.uniform(-60, 60), 1), pick.uniform(-1, 1) * 10 ** pick.randint(-9, 9), -999.0, 0.1, 2.0**-90]) for _ in range(size())]
+              for _ in range(600)] + [[0.1] * 10, [1e300], [5e-324], [-0.0], [3e9, 0.5], [float("nan"), 1.0], [float("inf"), 2.0], [float("inf"), float("-inf")]]
+    rows = [(g, x) for g, xs in enumerate(groups) for x in xs]
+    sums = spark.createDataFrame(rows, "g int, x double").repartition(5).groupBy("g").agg(F.count("x").alias("n"), *exact_sum(F.col("x"), "x"))
+    got = {r["g"]: r["mean"] for r in with_means(sums, {"mean": ("x", F.col("n"))}, digits=None).collect()}
+    for g, xs in enumerate(groups):
+        want = float(sum(map(Fraction, xs)) / len(xs)) if all(map(math.isfinite, xs)) else sum(xs) / len(xs)
+        assert got[g] == want or (math.isnan(want) and math.isnan(got[g])), (xs, got[g], want)

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from sensorwatch.operators.ordering import first_n, number_rows
+from sensorwatch.operators.ordering import first_n, number_rows, slice_count
 from sensorwatch.sources.topic import read_records
 
 
@@ -23,3 +23,11 @@ def test_first_n_small_and_large_paths_agree(spark, small_tables):
     ranked_all = first_n(recs, 0, with_rank=True).where("rank <= 50").select("rank", "partition", "offset").collect()
     key = lambda r: r["rank"]
     assert [tuple(r) for r in sorted(small, key=key)] == [tuple(r) for r in sorted(ranked_all, key=key)]
+
+
+def test_slices_follow_the_size_of_the_data(spark, small_tables):
+    table = spark.read.parquet(f"{small_tables}/sensor_records.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    assert slice_count(table) == cores
+    assert slice_count(table, 1000) > 4 * slice_count(table, 10_000) > 4 * cores
+    assert slice_count(spark.createDataFrame(table.limit(5).rdd, table.schema)) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -87,9 +87,9 @@ def test_window_stats_match_brute_force(spark, small_tables):
         assert r["count"] == len(evs)
         temps = [e["temperature_c"] for e in evs]
         hums = [e["humidity_pct"] for e in evs]
-        exp = bf.decimal_mean_rounded(temps)
+        exp = bf.exact_mean_rounded(temps)
         assert r["avg_temperature_c"] == exp or (exp != exp and r["avg_temperature_c"] != r["avg_temperature_c"])
-        assert r["avg_humidity_pct"] == bf.decimal_mean_rounded(hums) or math.isnan(r["avg_humidity_pct"])
+        assert r["avg_humidity_pct"] == bf.exact_mean_rounded(hums) or math.isnan(r["avg_humidity_pct"])
         mx = float("nan") if any(math.isnan(t) for t in temps) else max(temps)
         assert r["max_temperature_c"] == mx or (math.isnan(mx) and math.isnan(r["max_temperature_c"]))
 
@@ -156,7 +156,7 @@ def test_running_stats_match_single_task_frame(spark, small_tables):
         seen = []
         for r in group:
             seen.append(temps[(r["partition"], r["offset"])])
-            exp = bf.decimal_mean_rounded(seen)
+            exp = bf.exact_mean_rounded(seen)
             got_avg = r["avg_temperature_c"]
             assert got_avg == exp or (exp != exp and got_avg != got_avg)
     last = {k: g[-1]["count"] for k, g in by_window.items()}
