@@ -77,6 +77,11 @@ def window_start(ts: Column, size_seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, size))
 
 
+def epoch_hour(ts: Column) -> Column:
+    """Whole hours from the epoch to ``ts``, by which stored readings are laid out."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("bigint")
+
+
 def plus_seconds(ts: Column, seconds: int) -> Column:
     return ts + F.make_dt_interval(secs=F.lit(int(seconds)))
 

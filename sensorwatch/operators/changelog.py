@@ -10,10 +10,13 @@ the changelog to the latest-value table, in one pass or incrementally.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_values import is_integer_literal, json_type, member, nonfinite_marker
+from ..functions.timestamps import parse_iso_instant
 from ..settings import RECORD_COLUMNS, RECORD_SCHEMA, RESULT_FIELDS, path_exists
 from .ordering import slice_count
 from .validation import distinct_records, parse_values
@@ -39,25 +42,32 @@ _TASKS, _ROW_BITS = 1 << 12, 28
 OFFSETS_PER_WRITE = _TASKS << _ROW_BITS
 
 
-def numbered_records(results: DataFrame, partitions: int = 3, first_offset: int = 0) -> DataFrame:
-    """Results as records of the output topic, each with the columns of its result.
+def numbered(records: DataFrame, partitions: int = 3, first_offset: int = 0, not_before: datetime | None = None) -> DataFrame:
+    """Records (binary key and value, any other columns) with the partition, offset and timestamp of a topic.
 
     A key always goes to one partition.  Offsets, with gaps, lie in the
-    ``OFFSETS_PER_WRITE`` from ``first_offset`` on; the same results always get the same ones.
+    ``OFFSETS_PER_WRITE`` from ``first_offset`` on; the same records always get the
+    same ones.  The timestamp is the time of publication, or ``not_before`` if that is later.
     """
-    records = results.select(F.concat_ws("|", "sensor_id", "window_start").cast("binary").alias("key"), _result_json().cast("binary").alias("value"),
-                             *results.columns)
-    placed = records.repartition(min(_TASKS, slice_count(results)), "key").sortWithinPartitions("key")
+    placed = records.repartition(min(_TASKS, slice_count(records)), "key").sortWithinPartitions("key")
     row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     offset = F.lit(first_offset) + F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS) + row
     return placed.select("key", "value", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"), offset.alias("offset"),
-                         F.current_timestamp().alias("timestamp"), *results.columns)
+                         F.greatest(F.current_timestamp(), F.lit(not_before).cast("timestamp")).alias("timestamp"),
+                         *[c for c in records.columns if c not in ("key", "value")])
 
 
-def next_offset(topic: DataFrame) -> int:
-    """The offset after the largest in any partition of ``topic``."""
-    newest = topic.agg(F.max("offset")).first()[0]
-    return 0 if newest is None else newest + 1
+def numbered_records(results: DataFrame, partitions: int = 3, first_offset: int = 0) -> DataFrame:
+    """Results as records of the output topic, each with the columns of its result."""
+    records = results.select(F.concat_ws("|", "sensor_id", "window_start").cast("binary").alias("key"), _result_json().cast("binary").alias("value"),
+                             *results.columns)
+    return numbered(records, partitions, first_offset)
+
+
+def newest_place(topic: DataFrame) -> tuple[int, datetime | None]:
+    """The offset after the largest in any partition of ``topic``, and its newest timestamp."""
+    offset, timestamp = topic.agg(F.max("offset"), F.max("timestamp")).first()
+    return (0 if offset is None else offset + 1), timestamp
 
 
 def write_changelog(results: DataFrame, path: str, partitions: int = 3) -> None:
@@ -68,7 +78,7 @@ def write_changelog(results: DataFrame, path: str, partitions: int = 3) -> None:
     ``write_records_kafka`` instead: the broker numbers the records.
     """
     spark = results.sparkSession
-    first = next_offset(spark.read.schema(RECORD_SCHEMA).parquet(path)) if path_exists(spark, path) else 0
+    first = newest_place(spark.read.schema(RECORD_SCHEMA).parquet(path))[0] if path_exists(spark, path) else 0
     numbered_records(results, partitions, first).select(*RECORD_COLUMNS).write.mode("append").parquet(path)
 
 
@@ -236,3 +246,30 @@ def current_results(compacted: DataFrame) -> DataFrame:
         & F.col("count").isNotNull()
     )
 
+
+def result_corrections(wanted: DataFrame, published: DataFrame) -> DataFrame:
+    """What to publish so that the topic holds the ``wanted`` results and no others.
+
+    ``published`` is a compacted topic.  One row per key on which they
+    disagree: record_key, action (insert, update or delete), key, value (null
+    to delete) and the wanted result's fields.  Numbers are compared by value,
+    NaN equals NaN; fields beyond the result's eight don't matter.
+    """
+    parsed = parse_values(published.select("key", "value"))
+    v = F.when(F.col("status") == "ok", F.col("_v"))
+    texts = ("sensor_id", "window_start", "window_end")
+    there = parsed.select("key", F.struct(*[(_text_field if c in texts else _double_field)(v, c).alias(c) for c in RESULT_FIELDS]).alias("there"))
+    named = wanted.select(F.concat_ws("|", "sensor_id", "window_start").cast("binary").alias("key"), _result_json().cast("binary").alias("value"), *RESULT_FIELDS)
+    both = named.join(there, "key", "full_outer")
+    same = F.lit(True)
+    for c in RESULT_FIELDS:
+        same &= F.col(c).cast("string" if c in texts else "double").eqNullSafe(F.col("there")[c])
+    action = F.when(F.col("there").isNull(), "insert").when(F.col("value").isNull(), "delete").when(~same, "update")
+    return both.select(F.col("key").cast("string").alias("record_key"), action.alias("action"), "key", "value", *RESULT_FIELDS).where("action is not null")
+
+
+def results_to_retire(records: DataFrame, retention_seconds: int) -> DataFrame:
+    """Current results whose window ended ``retention_seconds`` or more before the topic's newest record."""
+    newest = records.agg(F.max("timestamp")).first()[0]
+    limit = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(retention_seconds))
+    return current_results(compact(records)).where(parse_iso_instant(F.col("window_end")) <= limit)

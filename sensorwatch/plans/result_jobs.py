@@ -8,6 +8,8 @@ Tables used: ``aggregate_updates`` (the output topic, a keyed changelog),
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from ..functions.timestamps import plus_seconds
 from ..operators.ordering import first_n
 from ..settings import RECORD_COLUMNS, WINDOW_SECONDS, configure_session, new_run_dir, table_path
 from ..sources.topic import read_records
-from . import batch_job, topic_jobs
+from . import batch_job, incremental_job, topic_jobs
 
 
 def updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,3 +184,55 @@ def publish_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch job's results as published on the output topic, read back as its consumers see them."""
     out = run_job(spark, tables_dir, "publish_window_stats")
     return changelog.consume_results(out.read(spark, "changelog")).drop("is_tombstone")
+
+
+def sensor_stats_incremental(spark: SparkSession, tables_dir: str, cuts: list[datetime] | None = None) -> DataFrame:
+    """The whole job run slice by slice of arrival time, each run with what the earlier ones stored; cut at whole hours by default."""
+    recs = topic_jobs.records(spark, tables_dir)
+    bounds = [None, *(incremental_job.hourly_cuts(recs) if cuts is None else cuts), None]
+    root = new_run_dir(spark, "sensor_stats_incremental")
+    for start, end in zip(bounds, bounds[1:], strict=False):
+        incremental_job.run_slice(spark, recs, root, start, end)
+    return incremental_job.stored_results(spark, root)
+
+
+def write_corrections(corrections: DataFrame, topic: DataFrame, path: str) -> None:
+    """Write the ``key`` and ``value`` of each row as the newest record of its key in ``topic``."""
+    offset, timestamp = changelog.newest_place(topic)
+    changelog.numbered(corrections.select("key", "value"), first_offset=offset, not_before=timestamp).write.parquet(path)
+
+
+def repair_published_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results missing, outdated or unfounded on the output topic, by a run over the whole input; their corrections are written as topic records."""
+    published, run = updates(spark, tables_dir), new_run_dir(spark, "repair_published_results")
+    wanted = run_job(spark, tables_dir, "repair_published_results").read(spark, "results")
+    changelog.result_corrections(wanted, changelog.compact(published)).write.parquet(os.path.join(run, "corrections"))
+    corrections = spark.read.parquet(os.path.join(run, "corrections"))
+    write_corrections(corrections, published, os.path.join(run, "topic"))
+    return corrections.select("record_key", "action", "count", "avg_temperature_c", "max_temperature_c", "avg_humidity_pct")
+
+
+def retire_from_topic(published: DataFrame, history_path: str, topic_path: str, retention: int) -> DataFrame:
+    """Add old results to the history table, then write their deletions; returns what was retired.
+
+    The history keeps every retirement with its offset; ``retired_results`` has the last one of each key.
+    """
+    spark = published.sparkSession
+    batch = os.path.join(history_path, f"run={uuid.uuid4().hex}")
+    changelog.results_to_retire(published, retention).write.parquet(batch)
+    retired = spark.read.parquet(batch)
+    write_corrections(retired.select(F.col("record_key").cast("binary").alias("key"), F.lit(None).cast("binary").alias("value")), published, topic_path)
+    return retired.drop("offset")
+
+
+def retired_results(spark: SparkSession, history_path: str) -> DataFrame:
+    """The history table: the last retired result of each key."""
+    history = spark.read.parquet(history_path)
+    columns = [c for c in history.columns if c not in ("record_key", "offset", "run")]
+    return history.groupBy("record_key").agg(F.max_by(F.struct(*columns), "offset").alias("r")).select("record_key", "r.*")
+
+
+def retire_results(spark: SparkSession, tables_dir: str, retention: int = 3600) -> DataFrame:
+    """Results older than ``retention`` seconds, moved from the output topic to a history table."""
+    run = new_run_dir(spark, "retire_results")
+    return retire_from_topic(updates(spark, tables_dir), os.path.join(run, "history"), os.path.join(run, "topic"), retention)

@@ -127,6 +127,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in store.listStatus(found) if f.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``, none if there is no such folder."""
+    store, found = _file_system(spark, path)
+    return [f.getPath().getName() for f in store.listStatus(found) if f.isFile()] if store.exists(found) else []
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job has written itself."""
     store, found = _file_system(spark, path)

@@ -38,7 +38,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timestamps import plus_seconds, window_start
+from ..functions.timestamps import epoch_hour, plus_seconds, window_start
 from ..operators.changelog import OFFSETS_PER_WRITE, numbered_records
 from ..operators.stats import format_results, window_stats
 from ..operators.validation import annotate_records, rejected_records, typed_events
@@ -72,8 +72,7 @@ def counted_readings(records: DataFrame, window: int = WINDOW_SECONDS, lateness:
     """Valid readings with their window, less those that arrive after window end plus lateness."""
     windowed = typed_events(annotate_records(records)).withColumn("window_start", window_start(F.col("event_time"), window))
     deadline = plus_seconds(F.col("window_start"), window + lateness)
-    hour = F.floor(F.unix_seconds("window_start") / 3600).cast("bigint")
-    return windowed.where(F.col("record_timestamp") < deadline).select("sensor_id", "window_start", "event_id", *READING_COLUMNS, hour.alias("hour"))
+    return windowed.where(F.col("record_timestamp") < deadline).select("sensor_id", "window_start", "event_id", *READING_COLUMNS, epoch_hour(F.col("window_start")).alias("hour"))
 
 
 class WindowWriter:
