@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..settings import configure_session, table_path
-from . import benchmark_overlap, fingerprints, language_id, near_duplicates, packing, personal_data, quality_rules, repeated_bytes, repeated_sentences, tokens, url_filters
+from . import benchmark_overlap, language_id, near_duplicates, packing, personal_data, quality_rules, repeated_bytes, repeated_sentences, tokens, url_filters
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -29,11 +29,6 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How near each document's fingerprint is to that of an edited copy, and to the next document's."""
-    return fingerprints.edit_likeness(_documents(spark, tables_dir))
-
-
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text without the sentences that repeat earlier passages."""
     return repeated_sentences.without_repeats(_documents(spark, tables_dir))

@@ -18,9 +18,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ordering import number_rows
-from .tables import saved
-
 RADIUS = 3
 _TWO_BITS = (1 << 32) + 1
 
@@ -76,57 +73,3 @@ def within_radius(queries: DataFrame, prints: DataFrame, column: str = "fingerpr
     p = block_tables(prints.select(F.col(column).alias("found")).dropna().distinct(), "found", radius)
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("found")))
     return q.join(p, "_block").where(distance <= radius).select("query", "found", distance.alias("distance")).distinct()
-
-
-def with_next(ids: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``ids`` with ``next_id``, the following id in ascending order; the last one is followed by the first."""
-    numbered = saved(number_rows(ids, [], [doc_id], out="_seq"))
-    n = max(1, numbered.count())
-    following = numbered.select(F.col("_seq").alias("_next"), F.col(doc_id).alias("next_id"))
-    return numbered.withColumn("_next", (F.col("_seq") + 1) % n).join(following, "_next").drop("_seq", "_next")
-
-
-def edited_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, next_id, n_chars, text, edited): each text, and a copy of it whose end comes from the next document.
-
-    The last quarter of the characters, rounded down, gives way to as many
-    from the start of the next document, or to all if it is shorter.
-    ``docs`` has doc_id, each once, and text; a null text counts as empty.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = with_next(docs.select("doc_id", F.char_length("text").alias("n_chars")))
-    sizes = order.select("doc_id", "next_id", "n_chars")
-    wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("_to"), F.floor(F.col("n_chars") / 4).cast("int").alias("_take"))
-    heads = docs.join(wanted, "doc_id").select(F.col("_to").alias("doc_id"), F.expr("substring(text, 1, _take)").alias("_head"))
-    return docs.join(sizes, "doc_id").join(heads, "doc_id").select(
-        "doc_id", "next_id", F.col("n_chars").cast("long").alias("n_chars"), "text",
-        F.concat(F.expr("substring(text, 1, n_chars - cast(floor(n_chars / 4) as int))"), "_head").alias("edited"))
-
-
-def edit_likeness(docs: DataFrame) -> DataFrame:
-    """How well fingerprints tell an edited copy from another document.
-
-    For each document: its length, its fingerprint and that of its edited copy
-    (see ``edited_copies``), both as 16 hex digits, the SHA-256 of the copy,
-    ``near_edited`` and ``near_next``: the likeness of its fingerprint to the
-    copy's and to the next document's.  For documents whose id is divisible
-    by 50, ``n_near`` is the number of documents whose fingerprint lies within
-    the radius, the document included; for others it is null.
-    """
-    copies = edited_copies(docs)
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
-    both = copies.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                         F.explode(F.array(F.struct(F.lit(False).alias("e"), F.col("text").alias("t")),
-                                           F.struct(F.lit(True).alias("e"), F.col("edited").alias("t")))).alias("_x"))
-    prints = vote(both.select(*keys, F.col("_x.e").alias("_e"), F.col("_x.t").alias("_text")), [*keys, "_e"], "_text", "_f")
-    prints = saved(prints.groupBy(*keys).agg(F.max(F.when(~F.col("_e"), F.col("_f"))).alias("own"),
-                                             F.max(F.when(F.col("_e"), F.col("_f"))).alias("other")))
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next_print"))
-    near = within_radius(prints.where("doc_id % 50 = 0"), prints, "own")
-    near = near.join(prints.groupBy(F.col("own").alias("found")).agg(F.count(F.lit(1)).alias("_n")), "found")
-    near = near.groupBy(F.col("query").alias("own")).agg(F.sum("_n").alias("n_near"))
-    hexed = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return prints.join(following, "next_id").join(near, "own", "left").select(
-        "doc_id", "n_chars", "edited_sha256", hexed(F.col("own")).alias("fingerprint"), hexed(F.col("other")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next_print")).alias("near_next"),
-        F.when(F.col("doc_id") % 50 == 0, F.col("n_near")).alias("n_near"))

@@ -60,13 +60,13 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint): one row per row of ``docs``, the fingerprint's bits as a signed long."""
+    """(doc_id, text_hash, fingerprint): one row per row of ``docs``, the fingerprint's bits as a signed long."""
     def of(rows: dict[str, list]) -> dict[str, list]:
         prints = np.array([text_fingerprint(t, shingle_words) for t in rows["text"]], np.uint64)
-        return {"doc_id": rows["doc_id"], "fingerprint": prints.view(np.int64)}
+        return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "fingerprint": prints.view(np.int64)}
 
     picked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return map_rows(picked, of, "doc_id long, fingerprint long")
+    return map_rows(picked.withColumn("text_hash", F.xxhash64("text")), of, "doc_id long, text_hash long, fingerprint long")
 
 
 def _groups_in_run(prints: np.ndarray, counts: np.ndarray, max_distance: int) -> np.ndarray:
@@ -138,6 +138,18 @@ def fingerprint_links(prints: DataFrame, column: str = "fingerprint", max_distan
     return spread.mapInArrow(_links(max_distance), "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, component_id), one row per row of ``docs``."""
+    prints = saved(fingerprints(docs, doc_id, text, shingle_words))
+    groups = connected_components(fingerprint_links(prints, max_distance=max_distance))
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    first = first.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    least = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = first.join(least, "component").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id): each document's group of near duplicates.
@@ -147,20 +159,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     empty, all documents without words are linked, rows with a null doc_id
     take part but never name a group.  An empty table gives an empty result.
     """
-    prints = saved(fingerprints(docs, doc_id, text, shingle_words))
-    groups = connected_components(fingerprint_links(prints, max_distance=max_distance))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    first = first.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    least = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = first.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, doc_id, text, shingle_words, max_distance).drop("text_hash")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest id stays.
 
     Rows without an id stay; so do repeated rows of a document that stays.
+    Different texts with the same id are judged each on its own.
     """
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    groups = _grouped(docs, "doc_id", "text", SHINGLE_WORDS, MAX_DISTANCE)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone"), "text_hash").distinct()
+    match = (docs["doc_id"].cast("long") == gone["_gone"]) & (F.xxhash64(docs["text"].cast("string")) == gone["text_hash"])
+    return docs.join(gone, match, "left_anti")

@@ -13,8 +13,10 @@ room left at the end of each group is filled too.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,30 +36,48 @@ ISLANDS_PER_TASK = 8
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
-# Words whose ids a task remembers, and the longest word it remembers.
-CACHED_WORDS = 300_000
+# Parts of words whose ids a task remembers, and the longest it remembers.
+CACHED_WORDS = 200_000
 CACHED_CHARS = 48
+ENCODED_AT_ONCE = 4_000
+
+
+def word_parts(word: str) -> tuple[str, str]:
+    """A word without the marks at its end, and these marks: the tokenizer parts them itself, and A-Z count as a-z for it."""
+    stem = word.rstrip(".,;:!?")
+    if stem.isascii():
+        return (stem.lower(), word[len(stem):]) if stem[-1:].isalnum() else (word, "")
+    last = normalize("NFC", stem[-1]).lower()[-1]  # some letters come apart into a letter and a mark
+    return (stem, word[len(stem):]) if last.isalnum() else (word, "")
 
 
 class WordEncoder:
-    """Ids of texts, for a tokenizer that drops white space and so treats each word on its own."""
+    """Ids of texts, for a tokenizer that drops white space and case and parts words from the marks after them."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, parts: list[str]) -> None:
+        for start in range(0, len(parts), ENCODED_AT_ONCE):
+            some = parts[start:start + ENCODED_AT_ONCE]
+            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+
     def texts(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text; each distinct word is encoded once, and remembered while there is room."""
+        """Token ids of each text; each distinct part of a word is encoded once, and remembered while there is room."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        room = CACHED_WORDS - len(self.known) - len(new)
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
-        for word in new:
-            if room < 0 or len(word) > CACHED_CHARS:
-                del self.known[word]
+        parts = {word: word_parts(word) for word in set().union(*split)}
+        new = list({p for both in parts.values() for p in both}.difference(self.known))
+        self._encode(new)
+        ids = {word: self.known[stem] + self.known[marks] for word, (stem, marks) in parts.items()}
+        found = [np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4") for words in split]
+        full = len(self.known) > CACHED_WORDS
+        for part in new:
+            if full or len(part) > CACHED_CHARS:
+                del self.known[part]
         return found
 
 

@@ -10,6 +10,8 @@ are read off the whole text's tags.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -61,7 +63,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not _TELLING.search(text):
         return []
     digits = lambda m: "".join(c for c in m[0] if c in "0123456789")
-    ips = [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+    ips = [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     cards = [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := digits(m)) <= 19 and passes_luhn(d)]
     phones = [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
     return [*_emails(text), *ips, *cards, *phones]
@@ -80,7 +82,7 @@ def _tag_spans(tags: np.ndarray) -> list[Span]:
     kinds = (tags + 1) // 2
     starts = np.flatnonzero((kinds > 0) & ((np.r_[0, kinds[:-1]] != kinds) | (tags % 2 == 1)))
     cuts = np.flatnonzero(np.r_[kinds, 0] != np.r_[0, kinds])
-    ends = [min(x for x in (*starts[starts > s][:1], *cuts[cuts > s][:1])) for s in starts]
+    ends = np.minimum(np.append(starts[1:], len(tags)), cuts[np.searchsorted(cuts, starts, "right")]) if len(starts) else starts
     return [(KINDS[kinds[s] - 1], int(s), int(e)) for s, e in zip(starts, ends, strict=True)]
 
 
@@ -182,6 +184,15 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     return [[s for s in _tag_spans(tags[k]) if plausible(s[0], texts[k][s[1]:s[2]])] if k in tags else [] for k in range(len(texts))]
 
 
+def clear_of(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """Those ``spans`` that overlap none of ``taken``."""
+    starts, ends = [], []
+    for _, start, end in sorted(taken, key=itemgetter(1)):
+        starts.append(start)
+        ends.append(max(end, ends[-1]) if ends else end)
+    return [s for s in spans if not (before := bisect_left(starts, s[2])) or ends[before - 1] <= s[1]]
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """(doc_id, text, base, added): spans that the patterns find, and those that only the tagger finds.
 
@@ -196,7 +207,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
         texts = [t or "" for t in rows["text"]]
         base = [pattern_spans(t) for t in texts]
         tagged = tagged_spans(shared.value, texts) if shared.value else [[] for _ in texts]
-        added = [[s for s in m if all(s[2] <= x[1] or x[2] <= s[1] for x in b)] for b, m in zip(base, tagged, strict=True)]
+        added = [clear_of(m, b) for b, m in zip(base, tagged, strict=True)]
         named = lambda found: [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in x] for x in found]
         return {"doc_id": rows["doc_id"], "text": rows["text"], "base": named(base), "added": named(added)} | {c: rows[c] for c in more}
 

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import map_rows, saved
+from .tables import by_own_ids, map_rows, saved
 
 THRESHOLD = 200
 # Long enough that few phrases are as long by chance; windows that share one are compared further.
@@ -139,15 +139,18 @@ def without_repeated_bytes(docs: DataFrame, threshold: int = THRESHOLD) -> DataF
     """(doc_id, n_bytes, n_removed, n_spans, kept): each text's UTF-8 bytes without the repeated ones.
 
     Every occurrence is removed, the first too; ``n_spans`` counts the
-    maximal removed runs.  A null text counts as empty.  ``doc_id`` must be
-    unique; rows without one are returned whole and not compared.
+    maximal removed runs.  A null text counts as empty.  Rows that share an
+    id, or have none, are compared as documents of their own.
     """
+    return by_own_ids(docs.select("doc_id", "text"), lambda own: _without_repeated_bytes(own, threshold))
+
+
+def _without_repeated_bytes(docs: DataFrame, threshold: int) -> DataFrame:
     # The texts are joined twice.  Without renamed columns both joins have the same input, which Spark then shuffles once.
     found = dict(docs.dtypes)
     docs = docs.select(*[c if found[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in (("doc_id", "bigint"), ("text", "string"))])
-    named = docs.where("doc_id is not null")
-    runs = repeated_windows(named, threshold).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
-    marked = named.join(runs, "doc_id", "left").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+    runs = repeated_windows(docs, threshold).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    marked = docs.join(runs, "doc_id", "left")
 
     def cut(rows: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept")}

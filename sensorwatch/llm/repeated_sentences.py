@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .tables import map_rows
+from .tables import by_own_ids, map_rows
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
@@ -104,9 +104,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, text, n_sentences, n_removed): the texts without the sentences that repeat earlier spans.
 
     Null texts stay null.  Rows with a null doc_id stay as they are and lend
-    no spans.  Rows that share a doc_id count as one document: equal rows
-    don't repeat each other.  A column ``row``, if there is one, is passed on.
+    no spans.  Rows with the same doc_id and text count as one document: they
+    don't repeat each other.  Different texts with one id are documents of their
+    own.  A column ``row``, if there is one, is passed on.
     """
+    return by_own_ids(docs, _without_repeats, share_equal=True)
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     more = [c for c in docs.columns if c == "row"]
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
     schema = StructType.fromDDL("doc_id long, text string, n_sentences long, n_removed long")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ..operators.ordering import number_rows
 from ..settings import checkpoint_root
 
 # Rows that a Python task holds as Python objects at once.
@@ -63,3 +64,24 @@ def from_row(changed: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` again, from ``row`` and the text as it is now; ``n_chars`` is its length."""
     now = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return changed.select(*[now.get(c, F.col("row")[c]).alias(c) for c in columns])
+
+
+def by_own_ids(docs: DataFrame, work: Callable[[DataFrame], DataFrame], share_equal: bool = False) -> DataFrame:
+    """``work(docs)``, for work that tells documents apart by ``doc_id``: where ids repeat, rows get numbers for it, in the order of id and text.
+
+    Null ids count as repeated.  With ``share_equal`` only different texts with one id
+    do, rows with the same id and text share a number, and null ids stay null.
+    """
+    version = F.xxhash64("text")
+    ids, rows = docs.agg(F.count_distinct("doc_id"), F.count_distinct("doc_id", version) if share_equal else F.count(F.lit(1))).first()
+    if ids == rows:
+        return work(docs)
+    if share_equal:
+        pairs = number_rows(docs.where("doc_id is not null").select("doc_id", version.alias("_version")).distinct(), [], ["doc_id", "_version"], out="_number")
+        numbered = docs.withColumn("_version", version).join(pairs, ["doc_id", "_version"], "left").drop("_version")
+    else:
+        numbered = number_rows(docs, [], ["doc_id", "text"], out="_number")
+    numbered = saved(numbered)
+    done = work(numbered.withColumn("doc_id", F.col("_number")).drop("_number"))
+    given = numbered.where("_number is not null").select(F.col("_number").alias("_key"), F.col("doc_id").alias("_given")).distinct()
+    return done.join(given, done["doc_id"] == given["_key"], "left").select(*[F.col("_given").alias(c) if c == "doc_id" else F.col(c) for c in done.columns])

@@ -66,18 +66,22 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
 
 
 def _trained(examples: DataFrame, rows: int) -> GBTClassifier | None:
-    """Trees fitted to at most about ``rows`` labelled rows, or None if they don't hold both labels."""
+    """Trees fitted to at most ``rows`` labelled rows, half of them of each label, or None if only one label occurs.
+
+    Each sampled row weighs as many rows as it stands for.
+    """
     seen = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     if len(seen) < 2:
         return None
-    share = min(1.0, rows / sum(seen.values()))
-    picked = examples.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 20)) < round(share * (1 << 20)))
+    picked = None
+    for label, count in sorted(seen.items()):
+        some = examples.where(F.col("label") == label).orderBy(F.xxhash64("page_id", "length", "entropy")).limit(rows // 2)
+        some = some.withColumn("weight", F.lit(max(1.0, count / (rows // 2))))
+        picked = some if picked is None else picked.unionByName(some)
     # Few partitions: each step of the training is a job over them.
     picked = saved(VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(picked)
-                   .select("features", "label").coalesce(2))
-    if picked.select("label").distinct().count() < 2:
-        return None
-    return GBTClassifier(maxIter=10, maxDepth=3, maxBins=16, seed=7, cacheNodeIds=False).fit(picked)
+                   .select("features", "label", "weight").coalesce(2))
+    return GBTClassifier(maxIter=10, maxDepth=3, maxBins=16, seed=7, cacheNodeIds=False, weightCol="weight").fit(picked)
 
 
 def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:

@@ -91,7 +91,7 @@ def test_fingerprint_links_join_all_that_are_near(spark):
     assert found == {x for a, b in near for x in ((a, b), (b, a))}
 
 
-def test_weighted_fingerprints_and_edited_copies(docs, rows, no_docs):
+def test_weighted_fingerprints(docs, rows, no_docs):
     def print_of(text):
         words = (text or "").lower().split()
         hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in words]
@@ -102,18 +102,11 @@ def test_weighted_fingerprints_and_edited_copies(docs, rows, no_docs):
                 term = xxhash.xxh64_intdigest(struct.pack("<Q", h), term)
             for k in range(64):
                 votes[k] += len(w) * (term >> k & 1)
-        return f"{sum(1 << k for k in range(64) if 2 * votes[k] > total):016x}"
-
-    got = {r["doc_id"]: r for r in fingerprints.edit_likeness(docs).collect()}
-    assert len(got) == len(rows)
-    for k, (doc_id, text) in enumerate(rows):
-        text, following = text or "", rows[(k + 1) % len(rows)][1] or ""
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + following[:cut]
-        r = got[doc_id]
-        assert (r["n_chars"], r["fingerprint"], r["edited_fingerprint"]) == (len(text), print_of(text), print_of(edited))
-        assert r["near_edited"] == 1 - (int(print_of(text), 16) ^ int(print_of(edited), 16)).bit_count() / 64
-    assert fingerprints.edit_likeness(no_docs).count() == 0
+        return sum(1 << k for k in range(64) if 2 * votes[k] > total)
+
+    got = {r["doc_id"]: r["fingerprint"] % (1 << 64) for r in fingerprints.vote(docs, ["doc_id"], "text").collect()}
+    assert got == {doc_id: print_of(text) for doc_id, text in rows}
+    assert fingerprints.vote(no_docs, ["doc_id"], "text").count() == 0
 
 
 def test_quality_counts_and_verdicts(spark, rows, no_docs):
@@ -253,15 +246,13 @@ def test_url_rules_and_verdicts(spark):
 def test_repeated_bytes_match_brute_force(spark, rows, no_docs):
     more = [(30, "a" * 1000), (31, "a" * 199), (32, "xyz" * 100), (33, "ab" * 700 + "x" + "ab" * 300), (None, prose(2, 300)[:500])]
     docs = spark.createDataFrame(rows + more, SCHEMA).repartition(4)
-    seen = Counter(b[i:i + 200] for d, t in rows + more if d is not None for b in [(t or "").encode()] for i in range(len(b) - 199))
+    seen = Counter(b[i:i + 200] for _, t in rows + more for b in [(t or "").encode()] for i in range(len(b) - 199))
     got = {r["doc_id"]: r for r in repeated_bytes.without_repeated_bytes(docs).collect()}
     for doc_id, text in rows + more:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for i in range(len(data) - 199):
             gone[i:i + 200] |= seen[data[i:i + 200]] > 1
-        if doc_id is None:
-            gone[:] = False
         r = got[doc_id]
         assert (r["n_bytes"], r["n_removed"], bytes(r["kept"])) == (len(data), gone.sum(), bytes(np.frombuffer(data, np.uint8)[~gone])), doc_id
         assert r["n_spans"] == (np.diff(np.r_[0, gone.astype(int)]) == 1).sum()
@@ -318,3 +309,57 @@ def test_token_ids_round_trip(docs, rows, no_docs):
     endless = " " * 2_000_000 + "x"  # more than the library's own splitting can take
     assert own.decode(tokens.text_ids(own, endless).tolist()) == endless
     assert tokens.encode_texts(no_docs, path).count() == 0
+
+
+def test_one_id_on_different_texts(spark):
+    rows = [(1, prose(1, 200)), (2, prose(1, 200)), (2, prose(2, 200)), (None, prose(1, 200)), (3, prose(3, 200)), (3, prose(3, 200))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = [tuple(r) for r in near_duplicates.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted((r for k, r in enumerate(rows) if k != 1), key=str)
+    # The second text of document 2 repeats nothing; its first one repeats document 1 and is cut whole.
+    cut = repeated_sentences.without_repeats(docs).collect()
+    assert sorted((r["doc_id"], len(r["text"])) for r in cut if r["doc_id"]) == sorted([(1, len(rows[0][1])), (2, 0), (2, len(rows[2][1])), *[(3, len(rows[4][1]))] * 2])
+
+
+def test_repeated_bytes_of_rows_without_their_own_id(spark):
+    rows = [(None, "a" + "xyz" * 100), (None, "b" + "xyz" * 100), (4, prose(4, 100)), (4, prose(5, 100)), (5, prose(4, 100)), (6, None)]
+    got = repeated_bytes.without_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).collect()
+    left = sorted(((r["doc_id"], bytes(r["kept"]).decode()) for r in got), key=str)
+    assert left == sorted([(None, "a"), (None, "b"), (4, ""), (4, rows[3][1]), (5, ""), (6, "")], key=str)
+
+
+def test_personal_data_in_very_long_numbers_and_lists():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}1.2.3.255") == [("ip", 0, 5009)]
+    taken = [("card", 10, 20), ("ip", 12, 15), ("phone", 30, 40)]
+    spans = [("email", a, b) for a in range(45) for b in range(a + 1, 46)]
+    assert personal_data.clear_of(spans, taken) == [s for s in spans if all(s[2] <= t[1] or t[2] <= s[1] for t in taken)]
+    assert personal_data.clear_of(spans, []) == spans
+
+
+def test_url_trees_learn_from_rare_labels_and_tell_urls_apart(spark):
+    rules = {"good.net/": "allow", "bad.net/": "block"}
+    plain = [f"http://good.net/a/{i}" for i in range(2000)]
+    queries = [f"http://bad.net/x/y/z/{i * 7919}?a={i}&b={i}&c={i}" for i in range(400)]
+    unruled = [f"http://one.net/a/{i}" for i in range(20)] + [f"http://two.net/x/y/z/{i * 104729}?a=1&b={i}&c=2" for i in range(20)]
+
+    def verdicts(urls):
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        return {urls[r["page_id"]]: r["verdict"] for r in url_filters.judged_urls(pages, rules, training_rows=200).collect()}
+
+    got = verdicts(plain + queries + unruled)
+    assert [got[u] for u in unruled] == ["allow"] * 20 + ["block"] * 20
+    rare = verdicts(plain + queries[:1] + unruled)
+    assert [rare[u] for u in unruled[:20]] == ["allow"] * 20
+
+
+def test_words_encode_as_whole_texts_do(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = packing.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    random = np.random.default_rng(1)
+    letters = list("aAbZéÉ.,!?;:'sΣσİ1٣²½_-≠\u0301 \n\t\xa0ßⅣ한글…क\u093c\u0958")
+    for n in random.integers(0, 14, 5000):
+        text = "".join(random.choice(letters, n))
+        assert encoder.texts([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
