@@ -71,11 +71,14 @@ def configure_session(spark: SparkSession) -> SparkSession:
     * Repeated JSON member names are accepted and the last one wins, as in
       common JSON decoders.
     * Adaptive execution on, so shuffle partitions coalesce and skewed joins split.
+    * Rows go to Python tasks in small batches: texts can be long, and every core has such a task.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return spark
 
 
