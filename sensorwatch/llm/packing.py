@@ -14,6 +14,7 @@ room left at the end of each group is filled too.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache
 from unicodedata import normalize
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .tables import map_rows, saved
+from .tables import CHUNK_ROWS, map_rows, saved
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -37,7 +38,7 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
 # Parts of words whose ids a task remembers, and the longest it remembers.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 CACHED_CHARS = 48
 ENCODED_AT_ONCE = 4_000
 
@@ -64,7 +65,7 @@ class WordEncoder:
         for start in range(0, len(parts), ENCODED_AT_ONCE):
             some = parts[start:start + ENCODED_AT_ONCE]
             for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+                self.known[part] = array("I", encoded.ids).tobytes()
 
     def texts(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; each distinct part of a word is encoded once, and remembered while there is room."""
@@ -105,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
                     out[k].append(v)
         return out
 
-    return map_rows(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_rows(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids binary", chunk_rows=2 * CHUNK_ROWS)
 
 
 def put_best_fit(bins: list[list[int]], items: list[int], lengths: list[int], capacity: int) -> list[list[int]]:
