@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -136,6 +137,15 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in store.listStatus(found) if f.isFile()] if store.exists(found) else []
 
 
+def date_files_by_name(spark: SparkSession, path: str) -> None:
+    """Give the files in ``path`` times of change in the order of their names, by which a stream reads them."""
+    store, found = _file_system(spark, path)
+    now = int(time.time())
+    names = sorted(list_files(spark, path))
+    for age, name in enumerate(reversed(names)):
+        store.setTimes(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(found, name), (now - age) * 1000, -1)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job has written itself."""
     store, found = _file_system(spark, path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.validation import distinct_records
-from ..settings import RECORD_COLUMNS, RESULT_FIELDS, configure_session, new_run_dir, path_exists, table_path
+from ..settings import RECORD_COLUMNS, RESULT_FIELDS, configure_session, date_files_by_name, new_run_dir, path_exists, table_path
 from ..sources.topic import stream_records
 from .stream_job import (
     UPDATE_SCHEMA,
@@ -33,10 +33,11 @@ REPLAY_BATCHES = 4
 
 
 def replay_dump(spark: SparkSession, records_path: str, folder: str) -> tuple[str, int]:
-    """Lay a topic dump out as files of successive arrival times, all written at once; returns folder and number of files."""
+    """Lay a topic dump out as files that a stream reads in order of arrival; returns folder and number of files."""
     files = max(REPLAY_BATCHES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     dump = spark.read.parquet(records_path).select(*RECORD_COLUMNS)
     dump.repartitionByRange(files, "timestamp", "partition", "offset").write.parquet(folder)
+    date_files_by_name(spark, folder)
     return folder, files
 
 

@@ -163,7 +163,8 @@ def start_window_query(spark: SparkSession, records: DataFrame, paths: StreamPat
 
     ``outputs``: ``updates``, the results as topic records; ``kept``, the
     readings that count; ``duplicates``, their discarded copies.
-    ``topic_partitions``, how many the topic has, lets stored hours expire.
+    ``topic_partitions``, how many the topic has, lets stored hours expire; each
+    partition's records must then come in order, as Kafka delivers them.
     ``publish`` gets each micro-batch's records and id, to send them to a live topic as well
     (see ``sources.topic.write_records_kafka``).
     """

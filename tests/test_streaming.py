@@ -11,6 +11,7 @@ from sensorwatch.operators.validation import valid_events, validate_records
 from sensorwatch.operators.windows import dedup_in_window, duplicate_copies, not_expired
 from sensorwatch.settings import RECORD_SCHEMA, checkpoint_root
 from sensorwatch.sources.topic import kafka_sink_options, kafka_source_options, read_records, stream_records
+from sensorwatch.streaming import jobs
 from sensorwatch.streaming.stream_job import (READING_SCHEMA, StreamPaths, WindowWriter, counted_readings, discarded_copies, kept_readings, latest_results, read_sink,
                                               run_until_drained, start_validation_queries, start_window_query)
 
@@ -76,6 +77,12 @@ def test_a_partition_an_hour_behind_loses_nothing(spark, tmp_path):
     assert left.where(F.col("hour") == hour).where(F.col("batch") >= 3).count() == 0 and left.where(F.col("hour") == hour + 1).count() > 0
 
 
+def test_replayed_topic_gives_all_that_has_not_expired(spark, odd_tables):
+    kept = not_expired(dedup_in_window(valid_events(read_records(spark, f"{odd_tables}/sensor_records.parquet"), distinct=False)))
+    got, want = jobs.sensor_stats_stream(spark, odd_tables), format_results(window_stats(kept))
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 and got.count() > 3000
+
+
 def test_a_retried_batch_adds_nothing(spark, tmp_path):
     source, paths = str(tmp_path / "in"), StreamPaths(str(tmp_path / "job"))
     write_files(spark, source, [[(0, k, f"e{k}", 30 * k, 30 * k + 1) for k in range(8)]])
