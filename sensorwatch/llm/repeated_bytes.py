@@ -149,6 +149,7 @@ def _without_repeated_bytes(docs: DataFrame, threshold: int) -> DataFrame:
     # The texts are joined twice.  Without renamed columns both joins have the same input, which Spark then shuffles once.
     found = dict(docs.dtypes)
     docs = docs.select(*[c if found[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in (("doc_id", "bigint"), ("text", "string"))])
+    docs = docs.where("doc_id is not null")  # every row has one by now; said here, it holds for both joins
     runs = repeated_windows(docs, threshold).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     marked = docs.join(runs, "doc_id", "left")
 
