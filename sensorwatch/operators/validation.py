@@ -44,7 +44,7 @@ from ..settings import SCHEMA_VERSION
 RECORD_ID = ("partition", "offset")
 
 
-def _fence(df: DataFrame, passthrough) -> DataFrame:
+def fence(df: DataFrame, passthrough) -> DataFrame:
     """The same rows, behind a point that later filters are not pushed through.
 
     The checks are staged in several projections, each referring to earlier
@@ -182,7 +182,7 @@ def annotate_records(records: DataFrame) -> DataFrame:
         .when(F.col("temperature_c").isNull(), F.lit("bad_temperature"))
         .when(F.col("humidity_pct").isNull(), F.lit("bad_humidity"))
     )
-    return _fence(step.withColumn("reason_code", reason), records.columns)
+    return fence(step.withColumn("reason_code", reason), records.columns)
 
 
 def distinct_by(df: DataFrame, keys) -> DataFrame:

@@ -14,9 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changelog
+from ..operators import changelog, mending
 from ..operators.stats import merge_partials, window_stats
-from ..operators.validation import distinct_by
+from ..operators.validation import distinct_by, distinct_records, rejected_records
 from ..operators.windows import dedup_in_window
 from ..functions.timestamps import plus_seconds
 from ..operators.ordering import first_n
@@ -236,3 +236,16 @@ def retire_results(spark: SparkSession, tables_dir: str, retention: int = 3600)
     """Results older than ``retention`` seconds, moved from the output topic to a history table."""
     run = new_run_dir(spark, "retire_results")
     return retire_from_topic(updates(spark, tables_dir), os.path.join(run, "history"), os.path.join(run, "topic"), retention)
+
+
+def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records that are valid once mended; those that add a reading are written as records of the input topic."""
+    topic, out = topic_jobs.records(spark, tables_dir), batch_job.BatchOutputs(new_run_dir(spark, "recover_rejects"))
+    batch_job.validate_to_table(topic, out.path("validated"))
+    validated = out.read(spark, "validated")
+    rejects = distinct_records(rejected_records(validated.withColumn("value", F.col("raw"))))
+    mending.mended_events(rejects).write.parquet(out.path("mended"))
+    mending.with_new_readings(out.read(spark, "mended"), batch_job.events_from_validated(validated)).write.parquet(out.path("recovered"))
+    recovered = out.read(spark, "recovered")
+    mending.write_mended_records(recovered.where("adds_reading"), topic, out.path("topic"))
+    return recovered.select("partition", "offset", "reason_code", "event_id", "sensor_id", "event_time", "emitted_at", "temperature_c", "humidity_pct", "adds_reading")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..operators.validation import distinct_records
 from ..settings import RECORD_COLUMNS, RESULT_FIELDS, configure_session, date_files_by_name, new_run_dir, path_exists, table_path
 from ..sources.topic import stream_records
+from .alarms import current_alarms
+from .archive import archived_hours, read_archive, start_archive_query
 from .stream_job import (
     UPDATE_SCHEMA,
     StreamPaths,
@@ -86,6 +88,21 @@ def duplicate_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "sensor_id", "window_start", "event_id", "kept_partition", "kept_offset")
 
 
+def climate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stretch of time in which a sensor was out of range, by the alarms that the streaming job raised, corrected and ended."""
+    paths = run_sensor_stream(spark, tables_dir, "climate_incidents", ("updates", "alarms"))
+    return current_alarms(read_sink(spark, paths, "alarms"))
+
+
+def archive_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archive holds per hour of event time once the topic has been replayed into it; rejects go to the dead letters."""
+    paths, source, _ = _replayed(spark, tables_dir, "archive_readings")
+    archive = paths.sink("archive")
+    dead_letters = start_validation_queries(spark, source, paths, outputs=("dead_letters",))
+    run_until_drained([start_archive_query(spark, source, archive, os.path.join(paths.root, "archiving")), *dead_letters])
+    return archived_hours(read_archive(spark, archive))
+
+
 def validate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome per distinct record from the two validation sinks: null for valid, else the reason code."""
     paths, source, _ = _replayed(spark, tables_dir, "validate_stream")

@@ -44,6 +44,7 @@ from ..operators.stats import format_results, window_stats
 from ..operators.validation import annotate_records, rejected_records, typed_events
 from ..operators.windows import dedup_in_window, duplicate_copies
 from ..settings import ALLOWED_LATENESS_SECONDS, RECORD_SCHEMA, RESULT_FIELDS, WINDOW_SECONDS, configure_session, delete_folder, list_folders, write_text
+from .alarms import AlarmWriter
 
 
 @dataclass
@@ -86,6 +87,7 @@ class WindowWriter:
                  publish: Callable[[DataFrame, int], None] | None):
         self.paths, self.window, self.lateness = paths, window, lateness
         self.topic_partitions, self.outputs, self.publish = topic_partitions, outputs, publish
+        self.alarms = AlarmWriter(paths.sink("alarms"), paths.sink("alarm_windows"))
         self.made: set[str] = set()
         self.last: int | None = None
 
@@ -120,6 +122,8 @@ class WindowWriter:
         stored |= {(batch_id, hour) for hour in hours}
         if hours:
             self._write_results(self._touched(spark, batch_id, sorted(s for s in stored if s[1] in hours)), batch_id)
+            if "alarms" in self.outputs:
+                self.alarms(spark.read.schema(UPDATE_SCHEMA).parquet(self._folder("updates", batch_id)), batch_id, self._closed(newest))
             arrived = self._stored(spark, [(batch_id, hour) for hour in hours]).groupBy("partition").agg(F.max(F.unix_micros("record_timestamp") / 1e6))
             newest |= {p: max(t, newest.get(p, t)) for p, t in arrived.collect()}
         open_ = {s for s in stored if s[1] >= self._closed(newest)}
@@ -162,7 +166,8 @@ def start_window_query(spark: SparkSession, records: DataFrame, paths: StreamPat
     """Keep the window results up to date and publish every update.
 
     ``outputs``: ``updates``, the results as topic records; ``kept``, the
-    readings that count; ``duplicates``, their discarded copies.
+    readings that count; ``duplicates``, their discarded copies; ``alarms``, for sensors
+    out of range (see ``alarms``), which needs ``updates`` too.
     ``topic_partitions``, how many the topic has, lets stored hours expire; each
     partition's records must then come in order, as Kafka delivers them.
     ``publish`` gets each micro-batch's records and id, to send them to a live topic as well
