@@ -19,9 +19,9 @@ from ..operators.stats import merge_partials, window_stats
 from ..operators.validation import distinct_by, distinct_records, rejected_records
 from ..operators.windows import dedup_in_window
 from ..functions.timestamps import plus_seconds
-from ..operators.ordering import first_n
-from ..settings import RECORD_COLUMNS, WINDOW_SECONDS, configure_session, new_run_dir, table_path
-from ..sources.topic import read_records
+from ..settings import WINDOW_SECONDS, configure_session, new_run_dir, table_path
+from ..sources.result_table import ResultTable
+from ..sources.topic import read_first_records, read_records
 from . import batch_job, incremental_job, topic_jobs
 
 
@@ -55,18 +55,15 @@ def upsert_aggregates_incremental(spark: SparkSession, tables_dir: str,
                                   cutoff: str = "2026-03-02T07:30:00Z") -> DataFrame:
     """Build the latest-value table from records before ``cutoff``, then merge the later ones.
 
-    Each merge writes a new version of the table (upserts and deletes by
-    key); merging the same records again yields the same rows.
+    A merge rewrites only the hours of results that it touches; merging the
+    same records again yields the same rows.
     """
     recs = updates(spark, tables_dir)
     cut = F.lit(cutoff).try_cast("timestamp")
-    run = new_run_dir(spark, "upsert_aggregates")
-    initial = os.path.join(run, "v0")
-    changelog.latest_versions(recs.where(F.col("timestamp") < cut)).write.mode("error").parquet(initial)
-    later = recs.where(F.col("timestamp") >= cut)
-    merged = os.path.join(run, "v1")
-    changelog.apply_changes(spark.read.parquet(initial), later).write.mode("error").parquet(merged)
-    return changelog.compacted_view(spark.read.parquet(merged))
+    table = ResultTable(spark, new_run_dir(spark, "upsert_aggregates"))
+    table.merge(recs.where(F.col("timestamp") < cut))
+    table.merge(recs.where(F.col("timestamp") >= cut))
+    return changelog.compacted_view(table.read())
 
 
 def aggregate_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,9 +139,10 @@ def publish_readings(spark: SparkSession, tables_dir: str, partitions: int = 3)
 
 
 def run_job(spark: SparkSession, tables_dir: str, job: str, n: int = 0, **options) -> batch_job.BatchOutputs:
-    recs = topic_jobs.records(spark, tables_dir)
     if n > 0:
-        recs = first_n(recs, n).select(*RECORD_COLUMNS)
+        recs = read_first_records(configure_session(spark), table_path(tables_dir, "sensor_records"), n)
+    else:
+        recs = topic_jobs.records(spark, tables_dir)
     return batch_job.run_batch_job(spark, recs, new_run_dir(spark, job), **options)
 
 

@@ -39,7 +39,7 @@ from ..operators.windows import (
     tumbling_window_assign as window_rows,
 )
 from ..settings import ALLOWED_LATENESS_SECONDS, WINDOW_SECONDS, configure_session, table_path
-from ..sources.topic import read_records
+from ..sources.topic import early_records, read_records
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +288,8 @@ def hourly_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) ->
 
 def first_records_by_arrival(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` records in arrival order, with their rank (``n`` <= 0: all)."""
-    ranked = first_n(records(spark, tables_dir), n, with_rank=True)
+    source = early_records(configure_session(spark), table_path(tables_dir, "sensor_records"), n) if n > 0 else records(spark, tables_dir)
+    ranked = first_n(source, n, with_rank=True)
     return ranked.select("rank", "key", "value", "partition", "offset", "timestamp")
 
 

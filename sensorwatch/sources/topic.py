@@ -8,9 +8,10 @@ files with the same columns, as a batch or as a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.ordering import first_n
 from ..settings import RECORD_COLUMNS, RECORD_SCHEMA
 
 
@@ -63,6 +64,36 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.parquet(path).select(*RECORD_COLUMNS))
 
 
+# A longer list of files would weigh on the plan more than it saves.
+LISTED_FILES = 1000
+
+
+def early_records(spark: SparkSession, path: str, n: int) -> DataFrame:
+    """Records stored as parquet, less those that arrived too late to be among the first ``n``.
+
+    The arrival times alone tell when ``n`` records had come in, file by file.
+    Files that begin later are not read, nor are the later parts of others.
+    """
+    stored = spark.read.parquet(path)
+    files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("records"))
+    # One row per file, so this window without partitions stays small.
+    held = files.withColumn("held", F.sum("records").over(Window.orderBy("last", "file")))
+    bound = held.where(F.col("held") >= n).agg(F.min("last").alias("bound"))
+    chosen = files.join(F.broadcast(bound), F.col("first") <= F.col("bound")).select("file", "bound").limit(LISTED_FILES + 1).collect()
+    if not chosen:  # there are fewer than n records
+        return stored.select(*RECORD_COLUMNS)
+    early = stored.where(F.col("timestamp") <= F.lit(chosen[0]["bound"]))
+    if len(chosen) <= LISTED_FILES:
+        early = early.where(F.col("_metadata.file_path").isin([r["file"] for r in chosen]))
+    return early.select(*RECORD_COLUMNS)
+
+
+def read_first_records(spark: SparkSession, path: str, n: int) -> DataFrame:
+    """The first ``n`` records by arrival (timestamp, partition, offset) of a topic stored as parquet."""
+    return first_n(early_records(spark, path, n), n).select(*RECORD_COLUMNS)
+
+
 def read_records_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **extra: str) -> DataFrame:
     """Batch read of a whole Kafka topic, from the earliest to the latest offset."""
     options = kafka_source_options(bootstrap_servers, topic, endingOffsets="latest", **extra)

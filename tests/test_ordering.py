@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.ordering import first_n, number_rows, slice_count
-from sensorwatch.sources.topic import read_records
+from sensorwatch.sources.topic import early_records, read_first_records, read_records
 
 
 def test_number_rows_is_gapless_per_group_and_ordered(spark, odd_tables):
@@ -31,3 +31,20 @@ def test_slices_follow_the_size_of_the_data(spark, small_tables):
     assert slice_count(table) == cores
     assert slice_count(table, 1000) > 4 * slice_count(table, 10_000) > 4 * cores
     assert slice_count(spark.createDataFrame(table.limit(5).rdd, table.schema)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_bounded_read_skips_files_that_begin_too_late(spark, odd_tables, tmp_path):
+    recs = read_records(spark, f"{odd_tables}/sensor_records.parquet")
+    stored = str(tmp_path / "a topic")
+    recs.repartitionByRange(8, "timestamp").write.parquet(stored)
+    order = ["timestamp", "partition", "offset"]
+    total = recs.count()
+    for n in (1, 500, total - 1, total, total + 1):
+        want = recs.orderBy(*order).limit(n).select(*order)
+        got = read_first_records(spark, stored, n).select(*order)
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 and got.count() == min(n, total)
+    early = early_records(spark, stored, 500)
+    read = early.select(F.input_file_name()).distinct().count()
+    assert early.rdd.getNumPartitions() <= 2 and read <= 2 and len(early.inputFiles()) == 8
+    scan = early._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in scan and "LessThanOrEqual(timestamp" in scan
