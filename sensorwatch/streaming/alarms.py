@@ -41,12 +41,16 @@ class AlarmWriter:
         before.join(replaced, ["sensor_id", "window_start"], "left_anti").unionByName(new).write.mode("overwrite").parquet(self._folder(batch_id))
         self.made.add(self._folder(batch_id))
 
-        changes = incident_changes(incidents(before), incidents(spark.read.parquet(self._folder(batch_id))))
+        # Stored first: numbering takes as many tasks as the size asks for, and that of a join is only guessed.
+        found = os.path.join(self.state, f"changes={batch_id}")
+        incident_changes(incidents(before), incidents(spark.read.parquet(self._folder(batch_id)))).write.mode("overwrite").parquet(found)
+        changes = spark.read.parquet(found)
         start = F.date_format("incident_start", "yyyy-MM-dd'T'HH:mm:ssxxx")
         value = F.to_json(F.struct(*[c for c in changes.columns if c != "gone"]))
         records = changes.select(F.concat_ws("|", "sensor_id", "measure", start).cast("binary").alias("key"),
                                  F.when(~F.col("gone"), value).cast("binary").alias("value"), *[c for c in changes.columns if c != "gone"])
         numbered(records, first_offset=batch_id * OFFSETS_PER_WRITE).write.mode("overwrite").parquet(os.path.join(self.alarms, f"batch={batch_id}"))
+        delete_folder(spark, found)
         for old in stored[:-1]:  # the last one is needed if this micro-batch is retried
             if self._folder(old) in self.made:
                 delete_folder(spark, self._folder(old))
