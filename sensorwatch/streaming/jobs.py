@@ -36,8 +36,8 @@ REPLAY_BATCHES = 4
 
 def replay_dump(spark: SparkSession, records_path: str, folder: str) -> tuple[str, int]:
     """Lay a topic dump out as files that a stream reads in order of arrival; returns folder and number of files."""
-    files = max(REPLAY_BATCHES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     dump = spark.read.parquet(records_path).select(*RECORD_COLUMNS)
+    files = max(REPLAY_BATCHES, int(spark.conf.get("spark.sql.shuffle.partitions")), dump.rdd.getNumPartitions())
     dump.repartitionByRange(files, "timestamp", "partition", "offset").write.parquet(folder)
     date_files_by_name(spark, folder)
     return folder, files

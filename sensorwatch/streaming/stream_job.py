@@ -7,9 +7,9 @@ Queries over one source of topic records, each with its own checkpoint:
   the sink is read.
 * ``windows``: valid readings get their event-time window; readings arriving
   at or after window end plus the allowed lateness are left out (they are not
-  rejects).  Each micro-batch stores its readings, recomputes every
-  window that it touched from all stored readings of that window, with the
-  batch job's own operators, and publishes the results.
+  rejects).  Each micro-batch stores its readings, recomputes the hours
+  that it touched from all their stored readings, with the
+  batch job's own operators, and publishes the results of the windows for which it has some.
 
 What a window has seen is kept as rows of a stored table, by hour of event
 time, not in the engine's keyed state.  So a topic partition that lags hours
@@ -76,6 +76,16 @@ def counted_readings(records: DataFrame, window: int = WINDOW_SECONDS, lateness:
     return windowed.where(F.col("record_timestamp") < deadline).select("sensor_id", "window_start", "event_id", *READING_COLUMNS, epoch_hour(F.col("window_start")).alias("hour"))
 
 
+def touched_results(readings: DataFrame, kept: DataFrame, batch_id: int, window: int = WINDOW_SECONDS) -> DataFrame:
+    """Statistics of the windows for which this micro-batch has readings.
+
+    Windows are picked once they are single rows: one of them may hold most of
+    the readings, which would otherwise all meet in one task.
+    """
+    touched = readings.where(F.col("batch") == batch_id).select("sensor_id", "window_start").distinct()
+    return window_stats(kept, window).join(touched, ["sensor_id", "window_start"], "left_semi")
+
+
 class WindowWriter:
     """What the ``windows`` query does with each micro-batch.
 
@@ -121,7 +131,7 @@ class WindowWriter:
         hours = {int(name.partition("=")[2]) for name in list_folders(spark, folder)}
         stored |= {(batch_id, hour) for hour in hours}
         if hours:
-            self._write_results(self._touched(spark, batch_id, sorted(s for s in stored if s[1] in hours)), batch_id)
+            self._write_results(self._stored(spark, sorted(s for s in stored if s[1] in hours)), batch_id)
             if "alarms" in self.outputs:
                 self.alarms(spark.read.schema(UPDATE_SCHEMA).parquet(self._folder("updates", batch_id)), batch_id, self._closed(newest))
             arrived = self._stored(spark, [(batch_id, hour) for hour in hours]).groupBy("partition").agg(F.max(F.unix_micros("record_timestamp") / 1e6))
@@ -137,16 +147,10 @@ class WindowWriter:
         files = [os.path.join(self._folder("readings", b), f"hour={h}") for b, h in folders]
         return spark.read.schema(READING_SCHEMA).option("basePath", self.paths.sink("readings")).parquet(*files)
 
-    def _touched(self, spark: SparkSession, batch_id: int, folders: list[tuple[int, int]]) -> DataFrame:
-        """All stored readings of the windows for which this micro-batch has some."""
-        stored = self._stored(spark, folders)
-        touched = stored.where(F.col("batch") == batch_id).select("hour", "sensor_id", "window_start").distinct()
-        return stored.join(touched, ["hour", "sensor_id", "window_start"], "left_semi")
-
     def _write_results(self, readings: DataFrame, batch_id: int) -> None:
         kept = dedup_in_window(readings, self.window, (*READING_COLUMNS, "batch"))
         if "updates" in self.outputs:
-            records = numbered_records(format_results(window_stats(kept, self.window)), first_offset=batch_id * OFFSETS_PER_WRITE)
+            records = numbered_records(format_results(touched_results(readings, kept, batch_id, self.window)), first_offset=batch_id * OFFSETS_PER_WRITE)
             self._write(records, "updates", batch_id)
             if self.publish:
                 self.publish(readings.sparkSession.read.schema(UPDATE_SCHEMA).parquet(self._folder("updates", batch_id)), batch_id)

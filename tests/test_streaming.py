@@ -13,7 +13,7 @@ from sensorwatch.settings import RECORD_SCHEMA, checkpoint_root
 from sensorwatch.sources.topic import kafka_sink_options, kafka_source_options, read_records, stream_records
 from sensorwatch.streaming import jobs
 from sensorwatch.streaming.stream_job import (READING_SCHEMA, StreamPaths, WindowWriter, counted_readings, discarded_copies, kept_readings, latest_results, read_sink,
-                                              run_until_drained, start_validation_queries, start_window_query)
+                                              run_until_drained, start_validation_queries, start_window_query, touched_results)
 
 T0 = datetime(2025, 4, 17, 22, 0, 0, tzinfo=timezone.utc)
 
@@ -114,3 +114,14 @@ def test_cluster_without_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="shared folder"):
         checkpoint_root(Session())
+
+
+def test_one_busy_window_is_summarized_before_it_meets_in_one_task(spark):
+    # Made up for the test: a sensor whose clock stands still, and another that only an earlier micro-batch heard of.
+    rows = [("stuck", T0, f"e{k}", 0, k, T0 + timedelta(seconds=k % 50), T0, 20.0, 50.0, k % 2, 0) for k in range(40)]
+    rows += [("quiet", T0, "e0", 0, 40 + k, T0, T0, 20.0, 50.0, 0, 0) for k in range(2)]
+    readings = spark.createDataFrame(rows, READING_SCHEMA)
+    results = touched_results(readings, dedup_in_window(readings, columns=("partition", "offset", "temperature_c", "humidity_pct", "batch")), 1)
+    assert [(r["sensor_id"], r["count"]) for r in results.collect()] == [("stuck", 40)]
+    plan = results._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")[1]
+    assert plan.index("Aggregate [sensor_id") < plan.index("LogicalRDD")
