@@ -42,7 +42,7 @@ from ..functions.timestamps import epoch_hour, plus_seconds, window_start
 from ..operators.changelog import OFFSETS_PER_WRITE, numbered_records
 from ..operators.stats import format_results, window_stats
 from ..operators.validation import annotate_records, rejected_records, typed_events
-from ..operators.windows import dedup_in_window, duplicate_copies
+from ..operators.windows import DEDUP_KEY, dedup_in_window, duplicate_copies
 from ..settings import ALLOWED_LATENESS_SECONDS, RECORD_SCHEMA, RESULT_FIELDS, WINDOW_SECONDS, configure_session, delete_folder, list_folders, write_text
 from .alarms import AlarmWriter
 
@@ -86,6 +86,12 @@ def touched_results(readings: DataFrame, kept: DataFrame, batch_id: int, window:
     return window_stats(kept, window).join(touched, ["sensor_id", "window_start"], "left_semi")
 
 
+def touched_events(readings: DataFrame, batch_id: int) -> DataFrame:
+    """All stored copies of the events for which this micro-batch has one."""
+    touched = readings.where(F.col("batch") == batch_id).select(*DEDUP_KEY).distinct()
+    return readings.join(touched, list(DEDUP_KEY), "left_semi")
+
+
 class WindowWriter:
     """What the ``windows`` query does with each micro-batch.
 
@@ -157,7 +163,7 @@ class WindowWriter:
         if "kept" in self.outputs:  # only copies that this micro-batch brought are new
             self._write(kept.where(F.col("batch") == batch_id).drop("batch"), "kept", batch_id)
         if "duplicates" in self.outputs:
-            self._write(duplicate_copies(readings, self.window), "duplicates", batch_id)
+            self._write(duplicate_copies(touched_events(readings, batch_id), self.window), "duplicates", batch_id)
 
 
 def _started(writer, available_now: bool):

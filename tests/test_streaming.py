@@ -13,7 +13,7 @@ from sensorwatch.settings import RECORD_SCHEMA, checkpoint_root
 from sensorwatch.sources.topic import kafka_sink_options, kafka_source_options, read_records, stream_records
 from sensorwatch.streaming import jobs
 from sensorwatch.streaming.stream_job import (READING_SCHEMA, StreamPaths, WindowWriter, counted_readings, discarded_copies, kept_readings, latest_results, read_sink,
-                                              run_until_drained, start_validation_queries, start_window_query, touched_results)
+                                              run_until_drained, start_validation_queries, start_window_query, touched_events, touched_results)
 
 T0 = datetime(2025, 4, 17, 22, 0, 0, tzinfo=timezone.utc)
 
@@ -125,3 +125,4 @@ def test_one_busy_window_is_summarized_before_it_meets_in_one_task(spark):
     assert [(r["sensor_id"], r["count"]) for r in results.collect()] == [("stuck", 40)]
     plan = results._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")[1]
     assert plan.index("Aggregate [sensor_id") < plan.index("LogicalRDD")
+    assert {r["event_id"] for r in touched_events(readings, 1).where("sensor_id = 'stuck'").collect()} == {f"e{k}" for k in range(1, 40, 2)}
