@@ -171,3 +171,16 @@ def test_batch_validation_runs_in_generated_code(spark, small_tables):
     recs = read_records(spark, f"{small_tables}/sensor_records.parquet")
     plan = valid_events(recs)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_types_show_without_writing_values_out_as_text(spark):
+    values = [encode(event(payload_changes={"temperature_c": t})) for t in (3, True, " 4.5 ", None, [1], {"a": 1}, "warm", float("nan"))]
+    checked = annotate_records(records_df(spark, values))
+    assert "to_json" not in checked._jdf.queryExecution().analyzed().toString()
+    assert [r["temperature_c"] for r in checked.orderBy("offset").limit(7).collect()] == [3.0, 1.0, 4.5, None, None, None, None]
+
+
+@pytest.mark.parametrize("text", ["2025-04-17T22:41:12.5Z", "2025-04-18T00:41:12.500000+02:00", "20250417T224112,5Z", "2025-04-17 22:41:12.5000009+00"])
+def test_all_ways_to_write_an_instant_agree(spark, text):
+    row = valid_events(records_df(spark, [encode(event(event_time=text))])).collect()[0]
+    assert row["event_time"].isoformat() == "2025-04-17T22:41:12.500000"
