@@ -1,4 +1,5 @@
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -184,3 +185,17 @@ def test_types_show_without_writing_values_out_as_text(spark):
 def test_all_ways_to_write_an_instant_agree(spark, text):
     row = valid_events(records_df(spark, [encode(event(event_time=text))])).collect()[0]
     assert row["event_time"].isoformat() == "2025-04-17T22:41:12.500000"
+
+
+def test_checks_are_compiled_to_small_methods(spark, capsys):
+    """The JVM only interprets methods of 8,000 bytes or more, which makes every record slow."""
+    annotate_records(records_df(spark, [encode(event())])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_members_that_are_no_text_are_told_from_absent_ones(spark):
+    values = [encode(event(payload_changes={"location": None, "temperature_c": None})), encode(event(event_id=None, payload_changes={"location": [1]}))]
+    rows = annotate_records(records_df(spark, values)).orderBy("offset").collect()
+    assert [(r["missing"], r["missing_payload"], r["location"], r["reason_code"]) for r in rows] == [
+        ([], [], None, "bad_temperature"), ([], [], None, "bad_event_id")]
