@@ -29,6 +29,17 @@ def test_usual_events_are_not_parsed(spark):
     assert is_plain(spark, [encode(event()) + b"]", encode(event(schema_version=2)), encode(event(key="")), encode({"event_id": "e"}), b"{\x01a\x01b"]) == [False] * 5
 
 
+def test_an_event_is_matched_only_once(spark):
+    texts = records_df(spark, [encode(event())]).withColumn("_e", envelope_members(F.col("value").cast("string"))).withColumn("_p", payload_members(F.col("_e")))
+    assert texts._jdf.queryExecution().analyzed().toString().count("regexp_replace(") == 1
+
+
+def test_a_second_payload_takes_nothing_from_the_first(spark):
+    twice = encode(event())[:-1] + b', "payload": {"sensor_id": "fern-7"}}'  # made up for this test
+    assert is_plain(spark, [twice]) == [False]
+    assert validation.annotate_records(records_df(spark, [twice])).first()["reason_code"] == "missing_payload_fields"
+
+
 def test_both_ways_to_read_an_event_agree(spark, monkeypatch):
     """All values are made up, many of them damaged on purpose."""
     usual = encode(event())
